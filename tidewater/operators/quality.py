@@ -158,6 +158,20 @@ def column_exists_report(spark: SparkSession, df: DataFrame, columns: list[str])
     return spark.createDataFrame(data, "column_name string, present boolean, success boolean")
 
 
+def first_failing_group(df: DataFrame, group_col: str, suite=STANDARD_SUITE):
+    """The smallest value of ``group_col`` (an ingest batch, say) whose rows
+    fail any row check of ``suite``, from one aggregation; None when every
+    group passes. A missing column fails the first group."""
+    present = set(df.columns)
+    if any(chk.column not in present for chk in suite):
+        return df.agg(F.min(group_col)).first()[0]
+    row_checks = [chk for chk in suite if chk.check_type != "exists"]
+    bad = F.lit(False)
+    for chk in row_checks:
+        bad = bad | failing(chk)
+    return df.filter(bad).agg(F.min(group_col)).first()[0]
+
+
 class QualityGateError(RuntimeError):
     """Raised when a quality report holds a failed check."""
 

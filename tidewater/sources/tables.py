@@ -130,3 +130,19 @@ def compact_cluster(spark: SparkSession, path: str, key: str, version: int | Non
     target = version if version is not None else current + 1
     write_version(df.repartitionByRange(n_files, key).sortWithinPartitions(key), path, target)
     return target
+
+
+def read_all_versions(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """An append table kept as versions: the union of every complete
+    version, one per written batch."""
+    folders = [f for _, f in sorted(complete_versions(spark, path).items())]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)
+
+
+def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Columns of ``schema`` in its order, cast to its types."""
+    from pyspark.sql import functions as F
+
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
