@@ -24,11 +24,13 @@ def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
 
 
 def table_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, recursive: bool = False) -> DataFrame:
     """An append-only Parquet table as a stream with a declared schema: the
     files present first, then files added later. ``file_glob`` narrows the
-    folder to matching file names."""
+    folder to matching file names; ``recursive`` also reads sub-folders."""
     reader = spark.readStream.schema(schema)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
