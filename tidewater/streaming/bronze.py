@@ -23,10 +23,12 @@ def first_arrivals(listing: DataFrame) -> DataFrame:
     def _first_version(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
             return
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        first = pdf.sort_values(["modified", "size", "content"], kind="stable").head(1)
+        chunks = list(pdfs)
+        pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+        if len(pdf) > 1:
+            pdf = pdf.sort_values(["modified", "size", "content"], kind="stable").head(1)
         state.update((True,))
-        yield first
+        yield pdf
 
     return listing.groupBy("path").applyInPandasWithState(
         _first_version,
