@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import is_upsert, is_valid_change
 from tidewater.operators.changes import latest_changes, valid_changes
-from tidewater.operators.merge import cdc_merge, merge_parts
+from tidewater.operators.merge import cdc_merge, keyed_upsert, merge_parts
 from tidewater.operators.metrics import customer_metrics
-from tidewater.operators.merge import keyed_upsert
 
 
 def batch_change_summary(log: DataFrame) -> DataFrame:
@@ -200,5 +199,26 @@ def positive_measures(log: DataFrame) -> DataFrame:
     return log.filter(F.coalesce((F.col("quantity") > 0) & (F.col("price") > 0), F.lit(False)))
 
 
-def valid_change_flag() -> Column:
-    return is_valid_change()
+def orphan_changes(log: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Valid updates and deletes of sales that have no create anywhere in
+    the log and no row in the snapshot: changes of keys the merge has never
+    seen created, which insert from an update image or delete nothing."""
+    valid = valid_changes(log)
+    created = valid.filter(F.col("cdc_op") == "c").select("sale_id")
+    known = snapshot.filter(F.col("sale_id").isNotNull()).select("sale_id")
+    return (
+        valid.filter(F.col("cdc_op").isin("u", "d"))
+        .join(created, "sale_id", "left_anti")
+        .join(known, "sale_id", "left_anti")
+    )
+
+
+def ingest_lag(log: DataFrame) -> DataFrame:
+    """Per ingest day: rows, and the average and largest delay in seconds
+    between a landing file's modification and its ingest."""
+    lag = F.unix_micros(F.col("_ingested_at")) - F.unix_micros(F.col("_source_modified"))
+    return log.groupBy(F.to_date("_ingested_at").alias("ingest_date")).agg(
+        F.count(F.lit(1)).alias("row_count"),
+        (F.avg(lag) / 1e6).alias("avg_lag_seconds"),
+        (F.max(lag) / 1e6).alias("max_lag_seconds"),
+    )

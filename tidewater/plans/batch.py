@@ -182,6 +182,14 @@ def overwritten_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ins.overwritten_files(_files(spark, tables_dir))
 
 
+def orphan_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ins.orphan_changes(_log(spark, tables_dir), _snapshot(spark, tables_dir))
+
+
+def ingest_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ins.ingest_lag(_log(spark, tables_dir))
+
+
 def unparsed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return env.unparsed_files(env.first_versions(_files(spark, tables_dir)))
 

@@ -195,3 +195,17 @@ FIRST_VERSION_FILES = """
         SELECT *, row_number() OVER (PARTITION BY path ORDER BY modified, size, content) AS rn FROM cdc_files
     ) WHERE rn = 1
 """
+
+ORPHAN_CHANGES = f"""
+    SELECT * FROM ({VALID_CHANGES}) v
+    WHERE cdc_op IN ('u', 'd')
+      AND sale_id NOT IN (SELECT sale_id FROM ({VALID_CHANGES}) WHERE cdc_op = 'c')
+      AND sale_id NOT IN (SELECT sale_id FROM sale_snapshot WHERE sale_id IS NOT NULL)
+"""
+
+INGEST_LAG = """
+    SELECT CAST(_ingested_at AS DATE) AS ingest_date, count(*) AS row_count,
+           avg(epoch_us(_ingested_at) - epoch_us(_source_modified)) / 1e6 AS avg_lag_seconds,
+           max(epoch_us(_ingested_at) - epoch_us(_source_modified)) / 1e6 AS max_lag_seconds
+    FROM change_log GROUP BY CAST(_ingested_at AS DATE)
+"""
