@@ -35,6 +35,8 @@ CASES = [
     (batch.overwritten_files, batch_sql.OVERWRITTEN_FILES, None),
     (batch.reassigned_sales, batch_sql.REASSIGNED_SALES, None),
     (batch.row_counts, batch_sql.ROW_COUNTS, None),
+    (batch.bronze_quality_suite, batch_sql.BRONZE_QUALITY_REPORT, None),
+    (batch.quality_report, batch_sql.SNAPSHOT_QUALITY_REPORT, None),
     (batch.orphan_changes, batch_sql.ORPHAN_CHANGES, None),
     (batch.ingest_lag, batch_sql.INGEST_LAG, None),
     (batch.approx_orders, batch_sql.APPROX_ORDERS_EXACT, ["customer_id", "total_orders"]),

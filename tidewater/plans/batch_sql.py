@@ -209,3 +209,33 @@ INGEST_LAG = """
            max(epoch_us(_ingested_at) - epoch_us(_source_modified)) / 1e6 AS max_lag_seconds
     FROM change_log GROUP BY CAST(_ingested_at AS DATE)
 """
+
+
+def quality_report_sql(table: str) -> str:
+    """The twelve-check report over ``table``: nulls fail not-null checks
+    only; set, pattern and range checks test non-null values."""
+    checks = [
+        (1, "not_null", "cdc_op", "cdc_op IS NULL"),
+        (2, "in_set", "cdc_op", "cdc_op IS NOT NULL AND cdc_op NOT IN ('c', 'u', 'd')"),
+        (7, "not_null", "sale_id", "sale_id IS NULL"),
+        (8, "regex", "customer_id", "customer_id IS NOT NULL AND NOT regexp_full_match(customer_id, 'C[0-9]+')"),
+        (9, "regex", "product_id", "product_id IS NOT NULL AND NOT regexp_full_match(product_id, 'P[0-9]+')"),
+        (10, "between", "quantity", "quantity IS NOT NULL AND quantity < 1"),
+        (11, "between", "price", "price IS NOT NULL AND price < 1"),
+        (12, "not_null", "event_ts", "event_ts IS NULL"),
+    ]
+    parts = [
+        f"SELECT {n} AS check_no, '{kind}' AS check_type, '{col}' AS column_name, count(*) AS element_count, "
+        f"count(*) FILTER (WHERE {bad}) AS unexpected_count, count(*) FILTER (WHERE {bad}) = 0 AS success FROM {table}"
+        for n, kind, col, bad in checks
+    ]
+    parts += [
+        f"SELECT {n}, 'exists', '{col}', CAST(NULL AS BIGINT), CAST(NULL AS BIGINT), true"
+        for n, col in ((3, "sale_id"), (4, "customer_id"), (5, "product_id"), (6, "event_ts"))
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+BRONZE_QUALITY_REPORT = quality_report_sql("change_log")
+
+SNAPSHOT_QUALITY_REPORT = quality_report_sql("sale_snapshot")
