@@ -132,10 +132,10 @@ def compact_cluster(spark: SparkSession, path: str, key: str, version: int | Non
     return target
 
 
-def read_all_versions(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_all_versions(spark: SparkSession, path: str, schema: T.StructType, below: int | None = None) -> DataFrame:
     """An append table kept as versions: the union of every complete
-    version, one per written batch."""
-    folders = [f for _, f in sorted(complete_versions(spark, path).items())]
+    version (below ``below`` if given), one per written batch."""
+    folders = [f for v, f in sorted(complete_versions(spark, path).items()) if below is None or v < below]
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*folders)

@@ -11,16 +11,16 @@ gold's deltas are recomputed from the silver version below the batch."""
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.functions import is_upsert, is_valid_change
+from tidewater.functions import is_valid_change
 from tidewater.operators import merge as mg
 from tidewater.operators import metrics as mt
 from tidewater.operators.changes import first_per_op_changes, latest_per_key, source_order
 from tidewater.operators.quality import QualityGateError, first_failing_group, gate_summary, quality_report
-from tidewater.schemas import BRONZE, SALE_FIELDS, SILVER_STORED
+from tidewater.schemas import BRONZE, SILVER_STORED
 from tidewater.sources import tables
 from tidewater.streaming.sources import start
 
@@ -192,16 +192,13 @@ class SilverMerge:
         tables.write_version(out, folder, version)
 
     def _log(self, spark, batch, version):
-        logged = tables.read_all_versions(spark, self.log_dir, BATCH_LOG)
-        offset = logged.count() if version - 1 > 0 else 0
+        offset = tables.read_all_versions(spark, self.log_dir, BATCH_LOG, below=version).count()
         per_batch = batch.groupBy(F.col("_ingested_at").alias("batch_ingested_at")).agg(
             F.count(F.lit(1)).alias("row_count"),
             F.count_distinct(F.when(is_valid_change(), F.col("sale_id"))).alias("key_count"),
         )
         # One row per ingest batch inside this micro-batch: few rows, so a
         # window over them is cheap.
-        from pyspark.sql import Window
-
         numbered = per_batch.withColumn(
             "batch_no", (F.row_number().over(Window.orderBy("batch_ingested_at")) - 1 + F.lit(offset)).cast("long")
         )
