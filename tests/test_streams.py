@@ -69,3 +69,12 @@ def test_running_metrics_on_insert_only_input(spark, small_dir):
     log = spark.read.parquet(f"{small_dir}/change_log.parquet")
     want = customer_metrics(log.filter(log.cdc_op.isin("c", "u")))
     assert rows_of_spark(got, GOLD4) == rows_of_spark(want, GOLD4)
+
+
+def test_batch_log_numbers_every_ingest_batch_in_order(spark, small_dir):
+    rows = sorted((r.batch_no, r.batch_ingested_at, r.row_count, r.key_count)
+                  for r in streams.stream_merge(spark, small_dir).collect())
+    assert [r[0] for r in rows] == list(range(len(rows)))
+    assert [r[1] for r in rows] == sorted(r[1] for r in rows)
+    summary = {r.batch_ingested_at: (r.row_count, r.key_count) for r in batch.batch_change_summary(spark, small_dir).collect()}
+    assert len(rows) == len(summary) and all(summary[r[1]] == (r[2], r[3]) for r in rows)

@@ -50,3 +50,12 @@ def test_compaction_gives_disjoint_sorted_ranges(spark, small_dir, tmp_path):
     ranges = [(r.lo, r.hi) for r in per_file if r.lo is not None]
     assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
     assert sum(1 for r in per_file if r.nulls) <= 1
+
+
+def test_row_numbers_are_sequential_across_partitions(spark):
+    from tidewater.operators.numbering import row_numbers
+
+    df = spark.range(0, 1000, 1, 7).selectExpr("id * 3 % 1000 AS k")
+    got = sorted((r.k, r.row_no) for r in row_numbers(df, "k", buckets=5, start=10).collect())
+    assert [n for _, n in got] == list(range(10, 1010))
+    assert [k for k, _ in got] == sorted(k for k, _ in got)

@@ -11,13 +11,14 @@ gold's deltas are recomputed from the silver version below the batch."""
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions import is_valid_change
 from tidewater.operators import merge as mg
 from tidewater.operators import metrics as mt
+from tidewater.operators.numbering import row_numbers
 from tidewater.operators.changes import first_per_op_changes, latest_per_key, source_order
 from tidewater.operators.quality import QualityGateError, first_failing_group, gate_summary, quality_report
 from tidewater.schemas import BRONZE, SILVER_STORED
@@ -197,11 +198,7 @@ class SilverMerge:
             F.count(F.lit(1)).alias("row_count"),
             F.count_distinct(F.when(is_valid_change(), F.col("sale_id"))).alias("key_count"),
         )
-        # One row per ingest batch inside this micro-batch: few rows, so a
-        # window over them is cheap.
-        numbered = per_batch.withColumn(
-            "batch_no", (F.row_number().over(Window.orderBy("batch_ingested_at")) - 1 + F.lit(offset)).cast("long")
-        )
+        numbered = row_numbers(per_batch, "batch_ingested_at", name="batch_no", start=offset)
         tables.write_version(numbered.select(*BATCH_LOG.fieldNames()), self.log_dir, version)
 
 
