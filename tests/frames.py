@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark result with a DuckDB reference result as
+"""Helpers to compare a Spark result with a DuckDB result as
 multisets of rows."""
 
 import math

@@ -14,6 +14,7 @@ def report(spark, rows):
 
 
 def test_each_bad_input_fails_its_check(spark):
+    # Change rows made up for the test, each broken in one field.
     good = ("S1", "C1", "P1", "2026-03-01 10:00:00", 1, 1.0, "c")
     cases = {
         2: ("S1", "C1", "P1", "t", 1, 1.0, "x"),

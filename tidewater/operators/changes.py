@@ -51,7 +51,7 @@ def latest_changes(df: DataFrame, key="sale_id", op="cdc_op", order: list[Column
 
 
 def first_per_op_changes(df: DataFrame, key="sale_id", op="cdc_op", order: list[Column] | None = None) -> DataFrame:
-    """The dedup rule of the original pipeline: only the first change of each
+    """The first-per-op dedup rule: only the first change of each
     (key, op) pair survives, so a second update or a re-create is lost.
     Returns the surviving changes, still several per key."""
     return first_per_key(valid_changes(df, key, op), [key, op], order or source_order())

@@ -115,7 +115,7 @@ def daily_metrics(sales: DataFrame, price_scale: int | None = None) -> DataFrame
 
 
 def approx_orders(sales: DataFrame, rsd: float = 0.05, tolerance: float = 0.25) -> DataFrame:
-    """The original gold's approximate distinct order count per customer
+    """An approximate distinct order count per customer (HyperLogLog++)
     beside the exact one, with a per-row flag for an error within
     ``tolerance``."""
     out = sales.groupBy("customer_id").agg(

@@ -126,7 +126,8 @@ def grouped_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keyed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gold maintained by upserts only, as the original pipeline does."""
+    """Gold maintained by upserts only: touched customers replaced by metrics
+    of the written rows, nothing ever retracted."""
     return ins.upsert_only_gold(_snapshot(spark, tables_dir), _log(spark, tables_dir))
 
 

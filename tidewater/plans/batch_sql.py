@@ -1,4 +1,4 @@
-"""Reference SQL for the batch jobs, as DuckDB queries over views named
+"""Independent SQL for the batch jobs, as DuckDB queries over views named
 after the tables (`change_log`, `sale_snapshot`, `cdc_files`). Each states
 independently what its job returns and is used to test it; audit columns
 whose value is the run time are left out."""

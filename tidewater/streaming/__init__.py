@@ -1,4 +1,4 @@
 """Structured Streaming jobs: landing to bronze, bronze to silver with gold
 maintained in the same micro-batch, and the stateful dedup and running
-metrics of the original pipeline. Each job returns its `StreamingQuery`;
+metrics for insert-only flows. Each job returns its `StreamingQuery`;
 ``available_now=True`` runs a finite catch-up instead of the timer."""

@@ -77,7 +77,7 @@ class SilverMerge:
     """foreachBatch handler merging change batches into silver and keeping
     gold tables current from the merge's signed rows.
 
-    ``dedup="first_per_op"`` applies the original pipeline's rule: only the
+    ``dedup="first_per_op"`` applies the first-per-op rule: only the
     first change (in source order) of each (key, op) pair is ever kept; the
     kept changes are stored beside silver so the rule holds across batches
     and restarts."""

@@ -1,4 +1,4 @@
-"""The original pipeline's stateful streaming operators, kept in the
+"""Stateful streaming operators for insert-only flows, kept in the
 checkpoint's state store: the first-row dedup on (key, op) and running
 per-customer totals over an insert-only stream, both upserted into
 versioned tables from `foreachBatch`."""
@@ -129,7 +129,7 @@ def start_running_metrics(changes: DataFrame, gold_dir: str, checkpoint: str, tr
                           available_now: bool = False):
     """Running per-customer totals over an insert-only change stream, in
     update mode, upserted into gold. Correct only when nothing is updated or
-    deleted, as in the original pipeline."""
+    deleted."""
     totals = pair_totals(changes)
     sink = RunningMetricsSink(gold_dir)
     sink.prepare(changes.sparkSession, totals.schema)
