@@ -86,3 +86,11 @@ def test_reject_and_accept_partition_the_log(spark, small_dir):
 
     accepted, _ = reject_invalid(log)
     assert accepted.count() + rejected.count() == log.count()
+
+
+@pytest.mark.parametrize("bucket_seconds", [1, 60, 86400 * 365])
+def test_stale_changes_do_not_depend_on_buckets(spark, small_dir, bucket_seconds):
+    from tidewater.operators.inspections import stale_changes
+
+    log = spark.read.parquet(f"{small_dir}/change_log.parquet")
+    assert_same_rows(stale_changes(log, bucket_seconds), duck(small_dir), batch_sql.STALE_CHANGES)

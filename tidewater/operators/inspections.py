@@ -37,19 +37,38 @@ def duplicate_keys(table: DataFrame, key: str = "sale_id") -> DataFrame:
     )
 
 
-def stale_changes(log: DataFrame) -> DataFrame:
+def stale_changes(log: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Valid changes ingested after a change of the same sale that is later
     in source order: rows an unordered merge would let overwrite newer
-    state. Copies of one file are collapsed before the per-key window, so
-    the window sorts one row per file."""
+    state.
+
+    Copies of one file are collapsed first. A key's files are then split
+    into time buckets of their source modification time, so a key with very
+    many changes is ordered in many tasks: the smallest later ingest time is
+    the least of the later files in the same bucket and the minimum of every
+    later bucket."""
     valid = valid_changes(log)
-    per_file = valid.groupBy("sale_id", "_source_modified", "_source_file").agg(
-        F.min("_ingested_at").alias("_file_first_ingest")
+    keys = ["sale_id", "_source_modified", "_source_file"]
+    per_file = valid.groupBy(*keys).agg(F.min("_ingested_at").alias("_first_ingest")).withColumn(
+        "_bucket", F.floor(F.unix_micros("_source_modified") / F.lit(bucket_seconds * 1_000_000))
+    )
+    in_bucket = Window.partitionBy("sale_id", "_bucket").orderBy("_source_modified", "_source_file").rowsBetween(
+        1, Window.unboundedFollowing
+    )
+    later_buckets = Window.partitionBy("sale_id").orderBy("_bucket").rowsBetween(1, Window.unboundedFollowing)
+    bucket_min = (
+        per_file.groupBy("sale_id", "_bucket")
+        .agg(F.min("_first_ingest").alias("_bucket_min"))
+        .withColumn("_later_buckets_min", F.min("_bucket_min").over(later_buckets))
+        .drop("_bucket_min")
+    )
+    bounds = (
+        per_file.withColumn("_later_in_bucket", F.min("_first_ingest").over(in_bucket))
+        .join(bucket_min, ["sale_id", "_bucket"], "inner")
+        .select(*keys, F.least("_later_in_bucket", "_later_buckets_min").alias("_later_min_ingest"))
     )
-    later = Window.partitionBy("sale_id").orderBy("_source_modified", "_source_file").rowsBetween(1, Window.unboundedFollowing)
-    bounds = per_file.withColumn("_later_min_ingest", F.min("_file_first_ingest").over(later)).drop("_file_first_ingest")
     return (
-        valid.join(bounds, ["sale_id", "_source_modified", "_source_file"], "inner")
+        valid.join(bounds, keys, "inner")
         .filter(F.col("_later_min_ingest") < F.col("_ingested_at"))
         .select(*log.columns)
     )
