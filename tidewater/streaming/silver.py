@@ -9,6 +9,7 @@ version. A replayed batch finds its versions complete and skips them, and a
 crash between the silver and the gold write is repaired by the replay, since
 gold's deltas are recomputed from the silver version below the batch."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,6 +92,7 @@ class SilverMerge:
     gate_report_dir: str | None = None
     compact_every: int = 10
     broadcast_rows: int = 2_000_000
+    target_file_bytes: int = 256 * 1024 * 1024
 
     @property
     def kept_dir(self) -> str:
@@ -184,12 +186,16 @@ class SilverMerge:
         winners.unpersist()
 
     def _apply(self, spark, deltas, folder, schema, group, version, rows, compact):
-        state = tables.read_table(spark, folder, schema, below=version)
+        base = tables.latest_version(spark, folder, below=version)
+        state = tables.read_version(spark, folder, base, schema)
         delta = mt.metric_components(deltas, [group], sign="sign")
         comps = mt.combine_components(state, delta, [group], touched_rows=rows, broadcast_rows=self.broadcast_rows)
         out = tables.conform(mt.finalize_metrics(comps, [group], F.current_timestamp(), keep_components=True), schema)
         if compact:
-            out = out.repartitionByRange(max(1, spark.sparkContext.defaultParallelism // 4), group).sortWithinPartitions(group)
+            # Files follow the data size: contiguous, sorted group ranges.
+            size = tables.folder_bytes(spark, tables.complete_versions(spark, folder)[base])
+            n_files = max(1, math.ceil(size / self.target_file_bytes))
+            out = out.repartitionByRange(n_files, group).sortWithinPartitions(group)
         tables.write_version(out, folder, version)
 
     def _log(self, spark, batch, version):
