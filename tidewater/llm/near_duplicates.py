@@ -7,10 +7,16 @@ times, each time with another value left out, and every pair within that
 distance meets under one of 40 keys. All links are confirmed on the full sets.
 
 Documents with the same set are one node from the start. Documents that meet
-under a key are first compared with one hub of the key and joined into groups;
-then all pairs under a key that still lie in different groups are compared.
-Pairs within a group can't change the result, so no link that matters is lost
-and a large group costs about as many comparisons as it has members.
+under a key are first compared with one hub of the key and joined into groups,
+for a few rounds with other hubs; then all pairs under a key that still lie in
+different groups are compared. Pairs within a group can't change the result, so
+no link that matters is lost.
+
+These last pairs pass a filter that never drops a link: each set has a table
+of 1024 parities of how many shingles fall on each place. Where the parities of
+two sets differ, a shingle belongs to one of them only, so the number of such
+places is at most the size of the sets' difference. Members of a large group
+of copies that are just too different to be linked stop here.
 """
 
 import numpy as np
@@ -28,8 +34,10 @@ CHUNKS, VALUES, BITS = 8, 5, 12
 FIELDS = [(1 << BITS) - 1 << BITS * v for v in range(VALUES)]
 HIGH_BITS = sum(1 << BITS * (v + 1) - 1 for v in range(VALUES))
 LOW_BITS = sum((1 << BITS - 1) - 1 << BITS * v for v in range(VALUES))
-HUB_ROUNDS = 2
+HUB_ROUNDS = 3
+PARITIES = 1024
 CHUNK_NAMES = [f"chunk{i}" for i in range(CHUNKS)]
+PARITY_NAMES = [f"parity{i}" for i in range(PARITIES // 64)]
 
 
 def shingle_sets(texts: Texts, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -53,9 +61,18 @@ def _set_keys(sets: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return mix(sums[offsets[1:]] - sums[offsets[:-1]] + np.diff(offsets).astype(np.uint64)).view(np.int64)
 
 
+def _parities(sets: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each set, packed into 64-bit numbers, whether an odd number of its
+    shingles falls on each place."""
+    counts = np.zeros((len(offsets) - 1) * PARITIES, dtype=np.uint8)
+    rows = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    np.add.at(counts, rows * PARITIES + (mix(sets) % np.uint64(PARITIES)).astype(np.int64), 1)
+    return np.packbits((counts & 1).reshape(-1, PARITIES), axis=1).view(np.int64)
+
+
 def signatures(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id, n_shingles, `node` (names the set) and the signature's chunks;
-    node and chunks are null for a text without words."""
+    """doc_id, n_shingles, `node` (names the set), the signature's chunks and
+    the parities; all but the first two are null for a text without words."""
 
     def sign(batches):
         for part, texts in text_batches(batches):
@@ -67,10 +84,11 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
                 least = np.minimum.reduceat((sets + seed) * seed ^ (sets * seed >> np.uint64(32)), offsets[full])
                 chunks[i // VALUES, full] |= (mix(least) >> np.uint64(64 - BITS)).astype(np.int64) << BITS * (i % VALUES)
             empty = np.diff(offsets) == 0
-            columns = [part.column("doc_id"), pa.array(np.diff(offsets)), pa.array(_set_keys(sets, offsets), mask=empty), *[pa.array(c, mask=empty) for c in chunks]]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "node", *CHUNK_NAMES])
+            columns = [part.column("doc_id"), pa.array(np.diff(offsets)), pa.array(_set_keys(sets, offsets), mask=empty), *[pa.array(c, mask=empty) for c in (*chunks, *_parities(sets, offsets).T)]]
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    return docs.mapInArrow(sign, "doc_id long, n_shingles long, node long, " + ", ".join(f"{c} long" for c in CHUNK_NAMES))
+    names = ["doc_id", "n_shingles", "node", *CHUNK_NAMES, *PARITY_NAMES]
+    return docs.mapInArrow(sign, ", ".join(f"{c} long" for c in names))
 
 
 def _differing(a: Column, b: Column) -> Column:
@@ -117,7 +135,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, similarity: int = SIMIL
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     signed = stored(signatures(docs, words), "signatures")
-    nodes = signed.where("node is not null").dropDuplicates(["node"]).select("node", *CHUNK_NAMES)
+    nodes = signed.where("node is not null").dropDuplicates(["node"]).select("node", "n_shingles", *CHUNK_NAMES, *PARITY_NAMES)
     keys = _keys(nodes)
     shared = keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
     met = stored(keys.join(shared.select(F.col("key").alias("shared_key")), F.col("key") == F.col("shared_key")).drop("shared_key"), "shared-keys")
@@ -139,9 +157,9 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, similarity: int = SIMIL
         if groups is not None:
             grouped = met.join(groups.withColumnRenamed("node", "member"), F.col("node") == F.col("member"), "left").withColumn("in_group", F.coalesce("component", "node")).drop("member", "component")
         if step < HUB_ROUNDS:
-            pairs = _hub_pairs(grouped)
+            pairs = _hub_pairs(grouped, step)
         else:
-            pairs = _remaining_pairs(grouped, nodes)
+            pairs = _remaining_pairs(grouped, nodes, similarity)
         confirmed = _confirmed(pairs, sets, similarity)
         links = stored(confirmed if links is None else confirmed.unionByName(links), "similar")
         groups = stored(components(links), "groups")
@@ -153,28 +171,34 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, similarity: int = SIMIL
     return out.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
-def _hub_pairs(grouped: DataFrame) -> DataFrame:
+def _hub_pairs(grouped: DataFrame, step: int) -> DataFrame:
     """For each node the hub, out of those of its keys that lie in another
-    group, with which it shares the most keys. The hub of a key is the
-    smallest node of its smallest group."""
-    hubs = grouped.groupBy("key").agg(F.min(F.struct("in_group", "node")).alias("hub"), F.max("in_group").alias("last")).where("hub.in_group < last").select(F.col("key").alias("of"), "hub")
+    group, with which it shares the most keys. The hub of a key is its first
+    node in an order that differs with each step."""
+    first = F.min(F.struct(F.xxhash64("node", F.lit(step)).alias("order"), "node", "in_group"))
+    hubs = grouped.groupBy("key").agg(first.alias("hub"), F.min("in_group").alias("low"), F.max("in_group").alias("high")).where("low < high").select(F.col("key").alias("of"), "hub")
     met = grouped.join(hubs, F.col("key") == F.col("of")).where("in_group != hub.in_group")
     often = met.groupBy("node", F.col("hub.node").alias("hub")).agg(F.count("*").alias("n"))
     return often.groupBy("node").agg(F.max(F.struct("n", "hub")).alias("best")).select(F.col("node").alias("a"), F.col("best.hub").alias("b"))
 
 
-def _remaining_pairs(grouped: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Every pair of nodes in different groups that meets under a key, once:
-    under the first key that the two share."""
+def _remaining_pairs(grouped: DataFrame, nodes: DataFrame, similarity: int) -> DataFrame:
+    """Every pair of nodes in different groups that meets under a key and that
+    the parities allow to be linked, once: under the first key that both share."""
     mixed = grouped.groupBy("key").agg(F.min("in_group").alias("low"), F.max("in_group").alias("high")).where("low < high").select(F.col("key").alias("of"))
-    left = grouped.join(mixed, F.col("key") == F.col("of"), "left_semi").join(nodes.withColumnRenamed("node", "signed"), F.col("node") == F.col("signed")).drop("signed")
-    left = stored(left, "mixed-keys")
+    plain = lambda name: F.coalesce(F.col(name), F.lit(0)).alias(name)  # never null, for a shorter join condition
+    signed = nodes.select(F.col("node").alias("signed"), F.array(*CHUNK_NAMES).alias("chunks"), "n_shingles", *PARITY_NAMES)
+    left = stored(grouped.join(mixed, F.col("key") == F.col("of"), "left_semi").join(signed, F.col("node") == F.col("signed")).drop("signed"), "mixed-keys")
+    left = left.select("key", "node", "chunk", "gap", "chunks", *map(plain, ["in_group", "n_shingles", *PARITY_NAMES]))
     a, b = left.alias("a"), left.alias("b")
-    first = F.lit(True)
-    for c, name in enumerate(CHUNK_NAMES):
-        n = _differing(F.col(f"a.{name}"), F.col(f"b.{name}"))
-        first = first & ((F.col("a.chunk") < c) | ((F.col("a.chunk") > c) & (n > 1)) | ((F.col("a.chunk") == c) & ((n == 1) | (F.col("a.gap") == 0))))
-    met = (F.col("a.key") == F.col("b.key")) & (F.col("a.in_group") < F.col("b.in_group")) & first
+    apart = F.lit(0)
+    for name in PARITY_NAMES:
+        apart = apart + F.bit_count(F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}")))
+    able = (100 + similarity) * apart <= (100 - similarity) * (F.col("a.n_shingles") + F.col("b.n_shingles"))
+    before = lambda side: F.slice(f"{side}.chunks", F.lit(1), F.col("a.chunk"))
+    earlier = F.exists(F.zip_with(before("a"), before("b"), lambda x, y: _differing(x, y) <= 1), lambda met: met)
+    here = (F.col("a.gap") == 0) | (F.get("a.chunks", F.col("a.chunk")) != F.get("b.chunks", F.col("a.chunk")))
+    met = (F.col("a.key") == F.col("b.key")) & (F.col("a.in_group") < F.col("b.in_group")) & able & here & ~earlier
     return a.join(b, met).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
 
 
