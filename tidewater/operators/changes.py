@@ -52,9 +52,10 @@ def latest_changes(df: DataFrame, key="sale_id", op="cdc_op", order: list[Column
 
 def first_per_op_changes(df: DataFrame, key="sale_id", op="cdc_op", order: list[Column] | None = None) -> DataFrame:
     """The first-per-op dedup rule: only the first change of each
-    (key, op) pair survives, so a second update or a re-create is lost.
+    (key, op) pair survives, so a second update or a re-create is lost. Of
+    copies of one file the earliest ingested counts.
     Returns the surviving changes, still several per key."""
-    return first_per_key(valid_changes(df, key, op), [key, op], order or source_order())
+    return first_per_key(valid_changes(df, key, op), [key, op], order or [F.col("_source_modified"), F.col("_source_file"), F.col("_ingested_at")])
 
 
 def reject_invalid(df: DataFrame, key="sale_id", op="cdc_op") -> tuple[DataFrame, DataFrame]:

@@ -52,10 +52,11 @@ def stale_changes(log: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     per_file = valid.groupBy(*keys).agg(F.min("_ingested_at").alias("_first_ingest")).withColumn(
         "_bucket", F.floor(F.unix_micros("_source_modified") / F.lit(bucket_seconds * 1_000_000))
     )
-    in_bucket = Window.partitionBy("sale_id", "_bucket").orderBy("_source_modified", "_source_file").rowsBetween(
-        1, Window.unboundedFollowing
+    # Latest first, so that each minimum is carried on from row to row.
+    in_bucket = Window.partitionBy("sale_id", "_bucket").orderBy(F.desc("_source_modified"), F.desc("_source_file")).rowsBetween(
+        Window.unboundedPreceding, -1
     )
-    later_buckets = Window.partitionBy("sale_id").orderBy("_bucket").rowsBetween(1, Window.unboundedFollowing)
+    later_buckets = Window.partitionBy("sale_id").orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
     bucket_min = (
         per_file.groupBy("sale_id", "_bucket")
         .agg(F.min("_first_ingest").alias("_bucket_min"))
@@ -110,7 +111,7 @@ def overwritten_files(files: DataFrame) -> DataFrame:
             F.count_distinct("modified").alias("versions"),
             F.min("modified").alias("first_modified"),
             F.max("modified").alias("last_modified"),
-            (F.count_distinct("content") > 1).alias("content_changed"),
+            F.coalesce(F.min("content") != F.max("content"), F.lit(False)).alias("content_changed"),
         )
         .filter(F.col("versions") > 1)
     )

@@ -33,14 +33,6 @@ def null_safe_filter_join(df: DataFrame, keys_df: DataFrame, cols: list[str], ho
     return df.join(renamed, cond, how)
 
 
-def maybe_broadcast(df: DataFrame, known_rows: int | None, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only when its row count is known and within
-    ``max_rows``; otherwise leave the strategy to Spark's planner."""
-    if known_rows is not None and known_rows <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def to_stored(silver: DataFrame) -> DataFrame:
     """A plain silver table (the ten visible columns) in stored form: no
     change order, no tombstones."""
@@ -61,8 +53,6 @@ def winning_changes(
     stored: DataFrame,
     changes: DataFrame,
     key: str = "sale_id",
-    changes_rows: int | None = None,
-    broadcast_rows: int = 2_000_000,
     target_has_order: bool = True,
 ) -> DataFrame:
     """Latest valid change per key that is newer than the key's stored
@@ -70,7 +60,7 @@ def winning_changes(
     latest = latest_changes(changes, key=key)
     if not target_has_order:
         return latest
-    keys = maybe_broadcast(latest.select(key), changes_rows, broadcast_rows)
+    keys = latest.select(key)
     stored_order = (
         stored.filter(F.col("_seq_modified").isNotNull())
         .join(keys, key, "left_semi")
@@ -100,10 +90,9 @@ def changes_to_stored(winners: DataFrame, clock: Column | None = None, source: s
     )
 
 
-def merge_winners(stored: DataFrame, winners: DataFrame, key: str = "sale_id", clock: Column | None = None,
-                  winners_rows: int | None = None, broadcast_rows: int = 2_000_000) -> DataFrame:
+def merge_winners(stored: DataFrame, winners: DataFrame, key: str = "sale_id", clock: Column | None = None) -> DataFrame:
     """The stored table after applying winning changes."""
-    win_keys = maybe_broadcast(winners.select(key), winners_rows, broadcast_rows)
+    win_keys = winners.select(key)
     kept = stored.join(win_keys, key, "left_anti")
     return kept.unionByName(changes_to_stored(winners, clock))
 
@@ -113,14 +102,12 @@ def apply_changes(
     changes: DataFrame,
     key: str = "sale_id",
     clock: Column | None = None,
-    changes_rows: int | None = None,
-    broadcast_rows: int = 2_000_000,
     target_has_order: bool = True,
 ) -> DataFrame:
     """Merge a batch of changes into a stored silver table and return the new
     stored table (tombstones included)."""
-    winners = winning_changes(stored, changes, key, changes_rows, broadcast_rows, target_has_order)
-    return merge_winners(stored, winners, key, clock, changes_rows, broadcast_rows)
+    winners = winning_changes(stored, changes, key, target_has_order)
+    return merge_winners(stored, winners, key, clock)
 
 
 def cdc_merge(target: DataFrame, changes: DataFrame, key: str = "sale_id", clock: Column | None = None) -> DataFrame:
@@ -150,12 +137,11 @@ def merge_parts(target: DataFrame, changes: DataFrame, key: str = "sale_id") ->
     }
 
 
-def merge_deltas_from_winners(stored: DataFrame, winners: DataFrame, key: str = "sale_id",
-                              winners_rows: int | None = None, broadcast_rows: int = 2_000_000) -> DataFrame:
+def merge_deltas_from_winners(stored: DataFrame, winners: DataFrame, key: str = "sale_id") -> DataFrame:
     """Signed rows of a merge: -1 for every live stored row of a winning key
     (its old image, read from the target because updates carry no before
     image) and +1 for each new live image."""
-    win_keys = maybe_broadcast(winners.select(key), winners_rows, broadcast_rows)
+    win_keys = winners.select(key)
     old = (
         stored.filter(~F.col("_deleted"))
         .join(win_keys, key, "left_semi")

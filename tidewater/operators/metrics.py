@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.money import finalize_average, finalize_revenue, revenue_terms, rounded_price
 from tidewater.functions.dates import sale_day
-from tidewater.operators.merge import null_safe_filter_join
 
 COMPONENTS = [
     "row_count",
@@ -54,24 +53,12 @@ def metric_components(
     return df.groupBy(*group_cols).agg(*aggs)
 
 
-def combine_components(state: DataFrame, delta: DataFrame, group_cols: list[str], touched_rows: int | None = None,
-                       broadcast_rows: int = 2_000_000) -> DataFrame:
-    """Add delta components to state components. Only groups present in the
-    delta are re-aggregated; the rest pass through unshuffled. Groups left
-    with no rows are removed."""
-    touched = delta.select(*group_cols)
-    if touched_rows is not None and touched_rows <= broadcast_rows:
-        touched = F.broadcast(touched)
-    untouched = null_safe_filter_join(state, touched, group_cols, "left_anti")
-    affected = null_safe_filter_join(state, touched, group_cols, "left_semi")
-    summed = (
-        affected.select(*group_cols, *COMPONENTS)
-        .unionByName(delta.select(*group_cols, *COMPONENTS))
-        .groupBy(*group_cols)
-        .agg(*[F.sum(c).alias(c) for c in COMPONENTS])
-        .filter(F.col("row_count") > 0)
-    )
-    return untouched.select(*group_cols, *COMPONENTS).unionByName(summed)
+def combine_components(state: DataFrame, delta: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Add delta components to state components: one sum per group over both.
+    Groups left with no rows are removed."""
+    columns = [*group_cols, *COMPONENTS]
+    summed = state.select(*columns).unionByName(delta.select(*columns)).groupBy(*group_cols).agg(*[F.sum(c).alias(c) for c in COMPONENTS])
+    return summed.filter(F.col("row_count") > 0)
 
 
 def finalize_metrics(components: DataFrame, group_cols: list[str], clock: Column | None = None,
@@ -114,12 +101,12 @@ def daily_metrics(sales: DataFrame, price_scale: int | None = None) -> DataFrame
     return customer_metrics(with_sale_date(sales), price_scale=price_scale, group_cols=("sale_date",))
 
 
-def approx_orders(sales: DataFrame, rsd: float = 0.05, tolerance: float = 0.25) -> DataFrame:
-    """An approximate distinct order count per customer (HyperLogLog++)
-    beside the exact one, with a per-row flag for an error within
+def approx_orders(sales: DataFrame, tolerance: float = 0.25) -> DataFrame:
+    """An approximate distinct order count per customer (a HyperLogLog
+    sketch, which counts small groups exactly) beside the exact one, with a per-row flag for an error within
     ``tolerance``."""
     out = sales.groupBy("customer_id").agg(
-        F.approx_count_distinct("sale_id", rsd).alias("total_orders_approx"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("sale_id", 9)), F.lit(0)).alias("total_orders_approx"),
         F.count_distinct("sale_id").alias("total_orders"),
     )
     err = F.abs(F.col("total_orders_approx") - F.col("total_orders"))

@@ -2,10 +2,12 @@
 catch-up (`availableNow`) in a fresh work folder under the session's
 checkpoint folder, returning a batch read of the table it maintained."""
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import envelope as env
 from tidewater.operators.metrics import customer_metrics
+from tidewater.operators.quality import QualityGateError
 from tidewater.plans.tables import load
 from tidewater.schemas import BRONZE, LANDING_FILE
 from tidewater.session import work_folder
@@ -105,8 +107,9 @@ def gated_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     query = silver.start_silver_merge(change_log_stream(spark, tables_dir), job, f"{work}/checkpoint", available_now=True)
     try:
         query.awaitTermination()
-    except Exception:
-        pass
+    except StreamingQueryException as stopped:
+        if QualityGateError.__name__ not in str(stopped):
+            raise
     return silver.read_silver(spark, job.silver_dir)
 
 

@@ -91,7 +91,6 @@ class SilverMerge:
     gate: bool = False
     gate_report_dir: str | None = None
     compact_every: int = 10
-    broadcast_rows: int = 2_000_000
     target_file_bytes: int = 256 * 1024 * 1024
 
     @property
@@ -133,63 +132,64 @@ class SilverMerge:
             tables.write_version(report, self.gate_report_dir, version)
         return first_bad, gate_summary(report).first()["failed_checks"]
 
-    def _first_per_op_winners(self, spark, batch, version, rows):
+    def _first_per_op_winners(self, spark, batch, version):
         kept_base = tables.read_table(spark, self.kept_dir, BRONZE, below=version)
         batch_firsts = first_per_op_changes(batch).select(*BRONZE.fieldNames())
-        pairs = mg.maybe_broadcast(batch_firsts.select("sale_id", "cdc_op"), rows, self.broadcast_rows)
+        pairs = batch_firsts.select("sale_id", "cdc_op")
         untouched = kept_base.join(pairs, ["sale_id", "cdc_op"], "left_anti")
         merged = first_per_op_changes(kept_base.join(pairs, ["sale_id", "cdc_op"], "left_semi").unionByName(batch_firsts))
         new_kept = untouched.unionByName(merged.select(*BRONZE.fieldNames()))
         tables.write_version(new_kept, self.kept_dir, version)
         kept = tables.read_version(spark, self.kept_dir, version, BRONZE)
-        touched = mg.maybe_broadcast(batch_firsts.select("sale_id").distinct(), rows, self.broadcast_rows)
+        touched = batch_firsts.select("sale_id").distinct()
         return latest_per_key(kept.join(touched, "sale_id", "left_semi"), ["sale_id"], source_order())
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         version = batch_id + 1
-        batch = batch.persist()
+        cached = batch.persist()
         try:
-            rows = batch.count()
-            if rows == 0:
+            if cached.isEmpty():
                 return
-            failure = self._gate(batch, version) if self.gate else None
-            if failure is not None:
-                batch = batch.filter(F.col("_ingested_at") < F.lit(failure[0]))
-                rows = batch.count()
-                if rows > 0:
-                    self._merge(spark, batch, version, rows)
-                raise QualityGateError(f"quality gate failed at ingest batch {failure[0]}: checks {failure[1]}")
-            self._merge(spark, batch, version, rows)
+            failure = self._gate(cached, version) if self.gate else None
+            if failure is None:
+                self._merge(spark, cached, version)
+                return
+            passed = cached.filter(F.col("_ingested_at") < F.lit(failure[0]))
+            if not passed.isEmpty():
+                self._merge(spark, passed, version)
+            raise QualityGateError(f"quality gate failed at ingest batch {failure[0]}: checks {failure[1]}")
         finally:
-            batch.unpersist()
+            cached.unpersist()
 
-    def _merge(self, spark: SparkSession, batch: DataFrame, version: int, rows: int) -> None:
+    def _merge(self, spark: SparkSession, batch: DataFrame, version: int) -> None:
         base = tables.latest_version(spark, self.silver_dir, below=version)
         stored = tables.read_version(spark, self.silver_dir, base, SILVER_STORED)
         if self.dedup == "first_per_op":
-            winners = self._first_per_op_winners(spark, batch, version, rows)
+            winners = self._first_per_op_winners(spark, batch, version)
         else:
-            winners = mg.winning_changes(stored, batch, changes_rows=rows, broadcast_rows=self.broadcast_rows)
+            winners = mg.winning_changes(stored, batch)
         winners = winners.persist()
-        clock = F.current_timestamp()
-        new_stored = mg.merge_winners(stored, winners, clock=clock, winners_rows=rows, broadcast_rows=self.broadcast_rows)
-        tables.write_version(new_stored.select(*mg.STORED_COLUMNS), self.silver_dir, version)
-        deltas = mg.merge_deltas_from_winners(stored, winners, winners_rows=rows, broadcast_rows=self.broadcast_rows)
-        compact = self._nonempty_index(spark, version) % self.compact_every == 0
-        if self.gold_dir:
-            self._apply(spark, deltas, self.gold_dir, GOLD_STORED, "customer_id", version, rows, compact)
-        if self.daily_dir:
-            self._apply(spark, mt.with_sale_date(deltas), self.daily_dir, DAILY_STORED, "sale_date", version, rows, False)
-        if self.log_dir:
-            self._log(spark, batch, version)
-        winners.unpersist()
-
-    def _apply(self, spark, deltas, folder, schema, group, version, rows, compact):
+        try:
+            clock = F.current_timestamp()
+            new_stored = mg.merge_winners(stored, winners, clock=clock)
+            tables.write_version(new_stored.select(*mg.STORED_COLUMNS), self.silver_dir, version)
+            deltas = mg.merge_deltas_from_winners(stored, winners)
+            compact = self._nonempty_index(spark, version) % self.compact_every == 0
+            if self.gold_dir:
+                self._apply(spark, deltas, self.gold_dir, GOLD_STORED, "customer_id", version, compact)
+            if self.daily_dir:
+                self._apply(spark, mt.with_sale_date(deltas), self.daily_dir, DAILY_STORED, "sale_date", version, False)
+            if self.log_dir:
+                self._log(spark, batch, version)
+        finally:
+            winners.unpersist()
+
+    def _apply(self, spark, deltas, folder, schema, group, version, compact):
         base = tables.latest_version(spark, folder, below=version)
         state = tables.read_version(spark, folder, base, schema)
         delta = mt.metric_components(deltas, [group], sign="sign")
-        comps = mt.combine_components(state, delta, [group], touched_rows=rows, broadcast_rows=self.broadcast_rows)
+        comps = mt.combine_components(state, delta, [group])
         out = tables.conform(mt.finalize_metrics(comps, [group], F.current_timestamp(), keep_components=True), schema)
         if compact:
             # Files follow the data size: contiguous, sorted group ranges.

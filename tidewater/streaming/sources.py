@@ -11,7 +11,7 @@ def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
     """New files of a landing folder as (path, modified, size, content).
     Spark's file source logs every file it has read in the checkpoint, so a
     restart reads no file twice, and a path rewritten later is not read
-    again."""
+    again. Bytes that are not UTF-8 become replacement characters."""
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -19,7 +19,7 @@ def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
         F.col("path"),
         F.col("modificationTime").alias("modified"),
         F.col("length").alias("size"),
-        F.decode(F.col("content"), "UTF-8").alias("content"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
     )
 
 

@@ -80,7 +80,6 @@ class RunningMetricsSink:
     pairs and upserts the changed customers into gold; nothing retracts."""
 
     gold_dir: str
-    broadcast_rows: int = 2_000_000
 
     @property
     def pairs_dir(self) -> str:
@@ -97,12 +96,11 @@ class RunningMetricsSink:
         version = batch_id + 1
         emitted = emitted.persist()
         try:
-            n = emitted.count()
-            if n == 0:
+            if emitted.isEmpty():
                 return
             keys = ["customer_id", "sale_id"]
             pairs = tables.read_table(spark, self.pairs_dir, emitted.schema, below=version)
-            prev = mg.null_safe_filter_join(pairs, mg.maybe_broadcast(emitted, n, self.broadcast_rows), keys, "left_semi")
+            prev = mg.null_safe_filter_join(pairs, emitted, keys, "left_semi")
             p = prev.select(*[F.col(c).alias(f"_p_{c}") for c in prev.columns])
             cond = F.col("customer_id").eqNullSafe(F.col("_p_customer_id")) & F.col("sale_id").eqNullSafe(F.col("_p_sale_id"))
             joined = emitted.join(p, cond, "left")
@@ -118,7 +116,7 @@ class RunningMetricsSink:
             ).groupBy("customer_id").agg(*[F.sum(c).alias(c) for c in mt.COMPONENTS])
             tables.write_version(mg.keyed_upsert(pairs, emitted, keys), self.pairs_dir, version)
             gold = tables.read_table(spark, self.gold_dir, GOLD_STORED, below=version)
-            comps = mt.combine_components(gold, delta, ["customer_id"], touched_rows=n, broadcast_rows=self.broadcast_rows)
+            comps = mt.combine_components(gold, delta, ["customer_id"])
             out = mt.finalize_metrics(comps, ["customer_id"], F.current_timestamp(), keep_components=True)
             tables.write_version(tables.conform(out, GOLD_STORED), self.gold_dir, version)
         finally:
