@@ -3,8 +3,8 @@
 A page is cut into lines, one for each block element. Summed over a sliding
 window of lines, the text lengths surge where the article begins and dive
 where it ends; the lines between are kept. Elements that never hold article
-text (menus, footers, scripts, forms and the like) leave a gap of empty lines,
-so that the sums fall to zero around them.
+text (scripts, forms, adverts and the like) are left out; menus, headers and
+footers leave a gap of empty lines, so that the sums fall to zero there.
 """
 
 import html
@@ -22,6 +22,7 @@ TAG = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"
 MARKS = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 RAW = {"script", "style", "title", "textarea", "noscript", "template", "iframe"}
 ASIDE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "svg", "head"}
+EDGES = {"nav", "header", "footer"}  # the article lies between these, not around them
 MAIN = {"article", "main"}
 BLOCKS = set("address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header hr html li main ol p pre section summary table tbody tfoot thead tr ul".split())
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -67,7 +68,7 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
             block = name in ASIDE or name in BLOCKS
             if block:
                 close()
-                if not main:
+                if name in EDGES and not main:
                     lines.extend([("", 0, False)] * WINDOW)
             at = _element_end(page, name, at)
         elif name in BLOCKS:
