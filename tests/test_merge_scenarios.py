@@ -75,8 +75,9 @@ def test_multi_batch_stream(spark, tmp_path, dedup):
                 for r in silver.read_gold(spark, job.gold_dir).collect()}
     assert got_silver == want_silver
     assert got_gold == want_gold
-    # Five non-empty batches, each a new version after the empty version 0.
-    assert sorted(tables.complete_versions(spark, job.silver_dir)) == [0, 1, 2, 3, 4, 5]
+    # Five non-empty batches, each a segment; the first was folded at once.
+    assert job.silver.versions(spark) == [1, 2, 3, 4, 5]
+    assert sorted(tables.complete_versions(spark, job.silver_dir)) == [0, 1]
 
 
 def test_batch_merge_equals_stream(spark):

@@ -9,7 +9,7 @@ from tidewater.operators import envelope as env
 from tidewater.operators.metrics import customer_metrics
 from tidewater.operators.quality import QualityGateError
 from tidewater.plans.tables import load
-from tidewater.schemas import BRONZE, LANDING_FILE
+from tidewater.schemas import BRONZE, LANDING_FILE, SILVER
 from tidewater.session import work_folder
 from tidewater.sources import tables
 from tidewater.streaming import bronze, silver, stateful
@@ -117,7 +117,7 @@ def stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = work_folder(spark, "dedup")
     _await(stateful.start_stream_dedup(change_log_stream(spark, tables_dir), f"{work}/out", f"{work}/checkpoint",
                                        available_now=True))
-    return tables.read_table(spark, f"{work}/out", BRONZE)
+    return stateful.pair_table(f"{work}/out", BRONZE).read(spark)
 
 
 def stream_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,8 +159,8 @@ def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def table_create(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Creating silver where a complete table exists keeps its rows."""
     path = _imported_snapshot(spark, tables_dir, "create")
-    tables.create_table(spark, path, silver.SILVER_STORED)
-    tables.create_table(spark, path, silver.SILVER_STORED)
+    tables.create_table(spark, path, SILVER)
+    tables.create_table(spark, path, SILVER)
     return tables.read_table(spark, path)
 
 

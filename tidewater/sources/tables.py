@@ -4,8 +4,7 @@ Overwriting a Parquet folder while a job reads it fails and can leave it
 empty, so a snapshot table is a folder of versions, each written to its own
 sub-folder `v=<version>-<attempt>` and complete once Spark's job commit has
 written `_SUCCESS` there. Readers take the newest complete version; a
-version still being written, or abandoned by a crash, is never read and
-never deleted. A streaming batch writes version ``batch_id + 1`` from the
+version still being written, or abandoned by a crash, is never read. A streaming batch writes version ``batch_id + 1`` from the
 newest complete version below it and skips the write when that version is
 already complete, so replays are idempotent. Version 0 is the empty table
 created before any batch.
@@ -36,31 +35,47 @@ def _parse_version(name: str) -> int | None:
     return int(digits) if digits.isdigit() else None
 
 
-def complete_versions(spark: SparkSession, path: str) -> dict[int, str]:
-    """Complete versions of the table at ``path``: version -> folder."""
+def _version_folders(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+    """Versions and folders in one listing, newest first, complete or not."""
     fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):
-        return {}
+        return []
+    folders = [st.getPath() for st in fs.listStatus(jpath) if st.isDirectory()]
+    found = [(_parse_version(p.getName()), p.toString()) for p in folders]
+    return sorted((x for x in found if x[0] is not None), key=lambda x: (-x[0], x[1]))
+
+
+def _is_complete(spark: SparkSession, folder: str) -> bool:
+    fs, marker = _fs(spark, f"{folder}/{SUCCESS}")
+    return fs.exists(marker)
+
+
+def complete_versions(spark: SparkSession, path: str) -> dict[int, str]:
+    """Complete versions of the table at ``path``: version -> folder."""
     found: dict[int, str] = {}
-    for st in fs.listStatus(jpath):
-        if not st.isDirectory():
-            continue
-        name = st.getPath().getName()
-        v = _parse_version(name)
-        if v is None:
-            continue
-        if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), SUCCESS)):
-            folder = st.getPath().toString()
-            if v not in found or folder < found[v]:
-                found[v] = folder
+    for version, folder in _version_folders(spark, path):
+        if version not in found and _is_complete(spark, folder):
+            found[version] = folder
     return found
 
 
+def _newest(spark: SparkSession, path: str, below: int | None = None) -> tuple[int, str] | None:
+    # Looks at the newest folders only, however many older ones there are.
+    candidates = (x for x in _version_folders(spark, path) if below is None or x[0] < below)
+    return next((x for x in candidates if _is_complete(spark, x[1])), None)
+
+
+def version_folder(spark: SparkSession, path: str, version: int) -> str | None:
+    """Folder of a complete version, None when there is none."""
+    folders = (f for v, f in _version_folders(spark, path) if v == version)
+    return next((f for f in folders if _is_complete(spark, f)), None)
+
+
 def latest_version(spark: SparkSession, path: str, below: int | None = None) -> int | None:
     """Newest complete version, optionally the newest strictly below
     ``below``; None when there is none."""
-    versions = [v for v in complete_versions(spark, path) if below is None or v < below]
-    return max(versions) if versions else None
+    newest = _newest(spark, path, below)
+    return newest[0] if newest else None
 
 
 def has_table(spark: SparkSession, path: str) -> bool:
@@ -69,17 +84,20 @@ def has_table(spark: SparkSession, path: str) -> bool:
 
 
 def read_version(spark: SparkSession, path: str, version: int, schema: T.StructType | None = None) -> DataFrame:
-    folder = complete_versions(spark, path)[version]
+    folder = version_folder(spark, path, version)
+    if folder is None:
+        raise FileNotFoundError(f"no complete version {version} at {path}")
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(folder)
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None, below: int | None = None) -> DataFrame:
     """Rows of the newest complete version (below ``below`` if given)."""
-    v = latest_version(spark, path, below)
-    if v is None:
+    newest = _newest(spark, path, below)
+    if newest is None:
         raise FileNotFoundError(f"no complete table version at {path}")
-    return read_version(spark, path, v, schema)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(newest[1])
 
 
 def write_version(df: DataFrame, path: str, version: int) -> bool:
@@ -87,7 +105,7 @@ def write_version(df: DataFrame, path: str, version: int) -> bool:
     Returns True when it wrote. Each attempt gets a fresh folder, so a
     crashed attempt is simply ignored by readers."""
     spark = df.sparkSession
-    if version in complete_versions(spark, path):
+    if version_folder(spark, path, version) is not None:
         return False
     folder = f"{path.rstrip('/')}/{VERSION_DIR}{version:020d}-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(folder)
@@ -110,6 +128,13 @@ def bootstrap_table(spark: SparkSession, path: str, query: DataFrame) -> bool:
     return write_version(spark.createDataFrame([], query.schema), path, 0)
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a version's folder. Callers pass only folders that they wrote
+    themselves in this run."""
+    fs, jpath = _fs(spark, folder)
+    fs.delete(jpath, True)
+
+
 def folder_bytes(spark: SparkSession, folder: str) -> int:
     fs, jpath = _fs(spark, folder)
     return int(fs.getContentSummary(jpath).getLength()) if fs.exists(jpath) else 0
@@ -124,7 +149,7 @@ def compact_cluster(spark: SparkSession, path: str, key: str, version: int | Non
     current = latest_version(spark, path)
     if current is None:
         raise FileNotFoundError(f"no complete table version at {path}")
-    src = complete_versions(spark, path)[current]
+    src = version_folder(spark, path, current)
     n_files = max(1, math.ceil(folder_bytes(spark, src) / target_file_bytes))
     df = spark.read.parquet(src)
     target = version if version is not None else current + 1

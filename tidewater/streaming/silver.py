@@ -1,16 +1,18 @@
 """Bronze to silver, with gold kept in the same micro-batch.
 
-Every non-empty micro-batch of the change stream is evaluated once
-(persisted), optionally gated by the quality suite, reduced to one change
-per key and merged into silver as a new complete version `batch_id + 1`,
-read from the newest complete version below it. The merge's signed rows are
-then applied to per-customer and per-day gold, which are written as the same
-version. A replayed batch finds its versions complete and skips them, and a
-crash between the silver and the gold write is repaired by the replay, since
-gold's deltas are recomputed from the silver version below the batch."""
-
-import math
+Silver and gold are tables of a base and appended segments. Every non-empty
+micro-batch of the change stream is evaluated once (persisted), optionally
+gated by the quality suite, and reduced to one change per key. The changes that
+win over silver's state are appended to it as segment `batch_id + 1`; what they
+add to and take from each customer's and each day's metrics is appended to gold
+under the same number. So a batch writes what it changed, not the tables.
+
+A replayed batch finds its segments complete and skips them. A crash between
+the silver and the gold write is repaired by the replay, since all it writes is
+computed from silver as it stood before the batch."""
+
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +22,11 @@ from tidewater.functions import is_valid_change
 from tidewater.operators import merge as mg
 from tidewater.operators import metrics as mt
 from tidewater.operators.numbering import row_numbers
-from tidewater.operators.changes import first_per_op_changes, latest_per_key, source_order
+from tidewater.operators.changes import first_per_op_changes, latest_per_key, source_order, valid_changes
 from tidewater.operators.quality import QualityGateError, first_failing_group, gate_summary, quality_report
-from tidewater.schemas import BRONZE, SILVER_STORED
+from tidewater.schemas import BRONZE, GOLD_COLUMNS, SILVER_STORED
 from tidewater.sources import tables
+from tidewater.sources.segments import SEGMENT, SegmentedTable, replace_rows
 from tidewater.streaming.sources import start
 
 BATCH_LOG = T.StructType(
@@ -37,40 +40,49 @@ BATCH_LOG = T.StructType(
 
 
 def _components_schema(group: str, group_type: T.DataType) -> T.StructType:
-    dec = T.DecimalType(38, 10)
-    fields = [T.StructField(group, group_type)]
-    fields += [
-        T.StructField("total_orders", T.LongType()),
-        T.StructField("total_revenue", T.DoubleType()),
-        T.StructField("avg_order_value", T.DoubleType()),
-        T.StructField("_aggregated_at", T.TimestampType()),
-    ]
-    for c in mt.COMPONENTS:
-        t = dec if c == "revenue_exact" else T.DoubleType() if c == "revenue_inexact" else T.LongType()
-        fields.append(T.StructField(c, t))
-    return T.StructType(fields)
+    kinds = {"revenue_exact": T.DecimalType(38, 10), "revenue_inexact": T.DoubleType()}
+    fields = [T.StructField(group, group_type), T.StructField("_aggregated_at", T.TimestampType())]
+    return T.StructType(fields + [T.StructField(c, kinds.get(c, T.LongType())) for c in mt.COMPONENTS])
+
+
+def silver_table(folder: str, **options) -> SegmentedTable:
+    """Silver in stored form. Segments hold the winning changes, tombstones
+    included."""
+    return SegmentedTable(folder, SILVER_STORED, replace_rows("sale_id"), **options)
+
+
+def metrics_table(folder: str, group: str, group_type: T.DataType, **options) -> SegmentedTable:
+    """Metric components per group. Segments hold what a batch adds to them, so
+    reading sums; groups left without rows go."""
+
+    def resolve(base: DataFrame, segments: DataFrame) -> DataFrame:
+        sums = [F.sum(c).alias(c) for c in mt.COMPONENTS]
+        rows = base.unionByName(segments.drop(SEGMENT)).groupBy(group)
+        return rows.agg(F.max("_aggregated_at").alias("_aggregated_at"), *sums).filter(F.col("row_count") > 0)
 
+    return SegmentedTable(folder, _components_schema(group, group_type), resolve, cluster_by=group, **options)
 
-GOLD_STORED = _components_schema("customer_id", T.StringType())
-DAILY_STORED = _components_schema("sale_date", T.DateType())
 
+def gold_table(folder: str, **options) -> SegmentedTable:
+    return metrics_table(folder, "customer_id", T.StringType(), **options)
 
-def _gold_view(stored: DataFrame, group: str) -> DataFrame:
-    cols = [group, "total_orders", "total_revenue", "avg_order_value"]
-    return stored.select(*cols, "_aggregated_at") if group == "customer_id" else stored.select(*cols)
+
+def daily_table(folder: str, **options) -> SegmentedTable:
+    return metrics_table(folder, "sale_date", T.DateType(), **options)
 
 
 def read_silver(spark: SparkSession, silver_dir: str) -> DataFrame:
-    """Visible silver rows of the newest complete version."""
-    return mg.visible(tables.read_table(spark, silver_dir, SILVER_STORED))
+    """Silver rows after the last complete batch."""
+    return mg.visible(silver_table(silver_dir).read(spark))
 
 
 def read_gold(spark: SparkSession, gold_dir: str) -> DataFrame:
-    return _gold_view(tables.read_table(spark, gold_dir, GOLD_STORED), "customer_id")
+    components = gold_table(gold_dir).read(spark)
+    return mt.finalize_metrics(components, ["customer_id", "_aggregated_at"]).select(*GOLD_COLUMNS)
 
 
 def read_daily(spark: SparkSession, daily_dir: str) -> DataFrame:
-    return _gold_view(tables.read_table(spark, daily_dir, DAILY_STORED), "sale_date")
+    return mt.finalize_metrics(daily_table(daily_dir).read(spark), ["sale_date"])
 
 
 @dataclass
@@ -81,7 +93,7 @@ class SilverMerge:
     ``dedup="first_per_op"`` applies the first-per-op rule: only the
     first change (in source order) of each (key, op) pair is ever kept; the
     kept changes are stored beside silver so the rule holds across batches
-    and restarts."""
+    and restarts. ``fold_every`` and ``keep_bases`` are those of the tables."""
 
     silver_dir: str
     gold_dir: str | None = None
@@ -90,34 +102,44 @@ class SilverMerge:
     dedup: str = "latest"
     gate: bool = False
     gate_report_dir: str | None = None
-    compact_every: int = 10
-    target_file_bytes: int = 256 * 1024 * 1024
+    fold_every: int = 10
+    keep_bases: int | None = None
 
     @property
-    def kept_dir(self) -> str:
-        return self.silver_dir.rstrip("/") + "_kept_changes"
+    def _options(self) -> dict:
+        return {"fold_every": self.fold_every, "keep_bases": self.keep_bases}
+
+    @cached_property
+    def silver(self) -> SegmentedTable:
+        return silver_table(self.silver_dir, **self._options)
+
+    @cached_property
+    def kept(self) -> SegmentedTable:
+        folder = self.silver_dir.rstrip("/") + "_kept_changes"
+        return SegmentedTable(folder, BRONZE, replace_rows("sale_id", "cdc_op"), **self._options)
+
+    @cached_property
+    def gold(self) -> SegmentedTable | None:
+        return gold_table(self.gold_dir, **self._options) if self.gold_dir else None
+
+    @cached_property
+    def daily(self) -> SegmentedTable | None:
+        return daily_table(self.daily_dir, **self._options) if self.daily_dir else None
 
     def prepare(self, spark: SparkSession, initial: DataFrame | None = None) -> None:
         """Create silver (from ``initial``, a plain silver table, or empty),
-        and gold tables matching it, unless complete versions exist."""
-        if not tables.has_table(spark, self.silver_dir):
-            start_rows = mg.to_stored(initial) if initial is not None else spark.createDataFrame([], SILVER_STORED)
-            tables.write_version(start_rows.select(*mg.STORED_COLUMNS), self.silver_dir, 0)
-        silver = read_silver(spark, self.silver_dir)
-        stamp = F.current_timestamp()
-        if self.gold_dir and not tables.has_table(spark, self.gold_dir):
-            comps = mt.metric_components(silver, ["customer_id"])
-            gold = mt.finalize_metrics(comps, ["customer_id"], stamp, keep_components=True)
-            tables.write_version(tables.conform(gold, GOLD_STORED), self.gold_dir, 0)
-        if self.daily_dir and not tables.has_table(spark, self.daily_dir):
-            comps = mt.metric_components(mt.with_sale_date(silver), ["sale_date"])
-            daily = mt.finalize_metrics(comps, ["sale_date"], stamp, keep_components=True)
-            tables.write_version(tables.conform(daily, DAILY_STORED), self.daily_dir, 0)
-        if self.dedup == "first_per_op" and not tables.has_table(spark, self.kept_dir):
-            tables.write_version(spark.createDataFrame([], BRONZE), self.kept_dir, 0)
-
-    def _nonempty_index(self, spark: SparkSession, version: int) -> int:
-        return len([v for v in tables.complete_versions(spark, self.silver_dir) if 0 < v < version])
+        and gold tables matching it, unless they exist."""
+        self.silver.create(mg.to_stored(initial) if initial is not None else spark.createDataFrame([], SILVER_STORED))
+        sales = mg.visible(self.silver.read(spark))
+        for table, rows, group in self._metrics(sales):
+            if not table.exists(spark):
+                table.create(mt.metric_components(rows, [group]).withColumn("_aggregated_at", F.current_timestamp()))
+        if self.dedup == "first_per_op":
+            self.kept.create(spark.createDataFrame([], BRONZE))
+
+    def _metrics(self, sales: DataFrame) -> list[tuple[SegmentedTable, DataFrame, str]]:
+        found = [(self.gold, sales, "customer_id")] if self.gold else []
+        return found + ([(self.daily, mt.with_sale_date(sales), "sale_date")] if self.daily else [])
 
     def _gate(self, batch: DataFrame, version: int):
         """The first ingest batch (by `_ingested_at`) inside this micro-batch
@@ -132,17 +154,12 @@ class SilverMerge:
             tables.write_version(report, self.gate_report_dir, version)
         return first_bad, gate_summary(report).first()["failed_checks"]
 
-    def _first_per_op_winners(self, spark, batch, version):
-        kept_base = tables.read_table(spark, self.kept_dir, BRONZE, below=version)
-        batch_firsts = first_per_op_changes(batch).select(*BRONZE.fieldNames())
-        pairs = batch_firsts.select("sale_id", "cdc_op")
-        untouched = kept_base.join(pairs, ["sale_id", "cdc_op"], "left_anti")
-        merged = first_per_op_changes(kept_base.join(pairs, ["sale_id", "cdc_op"], "left_semi").unionByName(batch_firsts))
-        new_kept = untouched.unionByName(merged.select(*BRONZE.fieldNames()))
-        tables.write_version(new_kept, self.kept_dir, version)
-        kept = tables.read_version(spark, self.kept_dir, version, BRONZE)
-        touched = batch_firsts.select("sale_id").distinct()
-        return latest_per_key(kept.join(touched, "sale_id", "left_semi"), ["sale_id"], source_order())
+    def _first_per_op_winners(self, spark: SparkSession, batch: DataFrame, version: int) -> DataFrame:
+        firsts = first_per_op_changes(batch)
+        before = mg.null_safe_filter_join(self.kept.read(spark, below=version), firsts, ["sale_id", "cdc_op"], "left_semi")
+        self.kept.append(first_per_op_changes(before.unionByName(firsts)), version)
+        kept = self.kept.read(spark, below=version + 1).join(firsts.select("sale_id").distinct(), "sale_id", "left_semi")
+        return latest_per_key(kept, ["sale_id"], source_order())
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -163,48 +180,33 @@ class SilverMerge:
             cached.unpersist()
 
     def _merge(self, spark: SparkSession, batch: DataFrame, version: int) -> None:
-        base = tables.latest_version(spark, self.silver_dir, below=version)
-        stored = tables.read_version(spark, self.silver_dir, base, SILVER_STORED)
+        # Silver is scanned once, for the rows of the batch's keys.
+        keys = valid_changes(batch).select("sale_id").distinct()
+        before = self.silver.read(spark, below=version).join(keys, "sale_id", "left_semi").persist()
         if self.dedup == "first_per_op":
-            winners = self._first_per_op_winners(spark, batch, version)
+            winners = self._first_per_op_winners(spark, batch, version).persist()
         else:
-            winners = mg.winning_changes(stored, batch)
-        winners = winners.persist()
+            winners = mg.winning_changes(before, batch).persist()
         try:
-            clock = F.current_timestamp()
-            new_stored = mg.merge_winners(stored, winners, clock=clock)
-            tables.write_version(new_stored.select(*mg.STORED_COLUMNS), self.silver_dir, version)
-            deltas = mg.merge_deltas_from_winners(stored, winners)
-            compact = self._nonempty_index(spark, version) % self.compact_every == 0
-            if self.gold_dir:
-                self._apply(spark, deltas, self.gold_dir, GOLD_STORED, "customer_id", version, compact)
-            if self.daily_dir:
-                self._apply(spark, mt.with_sale_date(deltas), self.daily_dir, DAILY_STORED, "sale_date", version, False)
+            self.silver.append(mg.changes_to_stored(winners), version)
+            for table, deltas, group in self._metrics(mg.merge_deltas_from_winners(before, winners)):
+                changed = mt.metric_components(deltas, [group], sign="sign")
+                table.append(changed.withColumn("_aggregated_at", F.current_timestamp()), version)
             if self.log_dir:
                 self._log(spark, batch, version)
         finally:
             winners.unpersist()
+            before.unpersist()
 
-    def _apply(self, spark, deltas, folder, schema, group, version, compact):
-        base = tables.latest_version(spark, folder, below=version)
-        state = tables.read_version(spark, folder, base, schema)
-        delta = mt.metric_components(deltas, [group], sign="sign")
-        comps = mt.combine_components(state, delta, [group])
-        out = tables.conform(mt.finalize_metrics(comps, [group], F.current_timestamp(), keep_components=True), schema)
-        if compact:
-            # Files follow the data size: contiguous, sorted group ranges.
-            size = tables.folder_bytes(spark, tables.complete_versions(spark, folder)[base])
-            n_files = max(1, math.ceil(size / self.target_file_bytes))
-            out = out.repartitionByRange(n_files, group).sortWithinPartitions(group)
-        tables.write_version(out, folder, version)
-
-    def _log(self, spark, batch, version):
-        offset = tables.read_all_versions(spark, self.log_dir, BATCH_LOG, below=version).count()
+    def _log(self, spark: SparkSession, batch: DataFrame, version: int) -> None:
+        logged = 0
+        if tables.latest_version(spark, self.log_dir, below=version) is not None:
+            logged = tables.read_table(spark, self.log_dir, BATCH_LOG, below=version).agg(F.max("batch_no")).first()[0] + 1
         per_batch = batch.groupBy(F.col("_ingested_at").alias("batch_ingested_at")).agg(
             F.count(F.lit(1)).alias("row_count"),
             F.count_distinct(F.when(is_valid_change(), F.col("sale_id"))).alias("key_count"),
         )
-        numbered = row_numbers(per_batch, "batch_ingested_at", name="batch_no", start=offset)
+        numbered = row_numbers(per_batch, "batch_ingested_at", name="batch_no", start=logged)
         tables.write_version(numbered.select(*BATCH_LOG.fieldNames()), self.log_dir, version)
 
 

@@ -1,19 +1,20 @@
 """Stateful streaming operators for insert-only flows, kept in the
 checkpoint's state store: the first-row dedup on (key, op) and running
 per-customer totals over an insert-only stream, both upserted into
-versioned tables from `foreachBatch`."""
+tables from `foreachBatch`."""
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.functions import is_upsert
 from tidewater.functions.money import revenue_terms
 from tidewater.operators import merge as mg
 from tidewater.operators import metrics as mt
-from tidewater.sources import tables
-from tidewater.streaming.silver import GOLD_STORED
+from tidewater.sources.segments import SegmentedTable, replace_rows
+from tidewater.streaming.silver import gold_table
 from tidewater.streaming.sources import start
 
 PAIR_COMPONENTS = [c for c in mt.COMPONENTS if c != "orders"]
@@ -30,35 +31,36 @@ def first_rows_per_pair(changes: DataFrame, keys=("sale_id", "cdc_op"), order="_
 
 @dataclass
 class UpsertSink:
-    """foreachBatch sink replacing rows of a versioned table by key."""
+    """foreachBatch sink appending each non-empty batch to a table whose rows
+    are replaced by key."""
 
-    folder: str
-    keys: tuple[str, ...]
+    table: SegmentedTable
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        version = batch_id + 1
         batch = batch.persist()
         try:
-            if batch.isEmpty():
-                return
-            base = tables.read_table(spark, self.folder, batch.schema, below=version)
-            tables.write_version(mg.keyed_upsert(base, batch, list(self.keys)), self.folder, version)
+            if not batch.isEmpty():
+                self.table.append(batch, batch_id + 1)
         finally:
             batch.unpersist()
 
 
+def pair_table(folder: str, schema: T.StructType) -> SegmentedTable:
+    """Rows replaced by sale and op."""
+    return SegmentedTable(folder, schema, replace_rows("sale_id", "cdc_op"))
+
+
 def start_stream_dedup(changes: DataFrame, out_dir: str, checkpoint: str, trigger_seconds: int = 10,
                        available_now: bool = False):
     """Let only the first row of each (sale_id, cdc_op) through, for the
     life of the checkpoint, into the table at ``out_dir``."""
     spark = changes.sparkSession
     firsts = first_rows_per_pair(changes)
-    if not tables.has_table(spark, out_dir):
-        tables.write_version(spark.createDataFrame([], changes.schema), out_dir, 0)
+    table = pair_table(out_dir, changes.schema)
+    table.create(spark.createDataFrame([], changes.schema))
     writer = (
         firsts.writeStream.outputMode("update")
-        .foreachBatch(UpsertSink(out_dir, ("sale_id", "cdc_op")))
+        .foreachBatch(UpsertSink(table))
         .option("checkpointLocation", checkpoint)
     )
     return start(writer, trigger_seconds, available_now)
@@ -77,19 +79,10 @@ def pair_totals(changes: DataFrame) -> DataFrame:
 @dataclass
 class RunningMetricsSink:
     """Turns emitted cumulative pair totals into deltas against the stored
-    pairs and upserts the changed customers into gold; nothing retracts."""
-
-    gold_dir: str
-
-    @property
-    def pairs_dir(self) -> str:
-        return self.gold_dir.rstrip("/") + "_pairs"
+    pairs and appends them to gold; nothing retracts."""
 
-    def prepare(self, spark: SparkSession, pair_schema) -> None:
-        if not tables.has_table(spark, self.pairs_dir):
-            tables.write_version(spark.createDataFrame([], pair_schema), self.pairs_dir, 0)
-        if not tables.has_table(spark, self.gold_dir):
-            tables.write_version(spark.createDataFrame([], GOLD_STORED), self.gold_dir, 0)
+    pairs: SegmentedTable
+    gold: SegmentedTable
 
     def __call__(self, emitted: DataFrame, batch_id: int) -> None:
         spark = emitted.sparkSession
@@ -99,26 +92,13 @@ class RunningMetricsSink:
             if emitted.isEmpty():
                 return
             keys = ["customer_id", "sale_id"]
-            pairs = tables.read_table(spark, self.pairs_dir, emitted.schema, below=version)
-            prev = mg.null_safe_filter_join(pairs, emitted, keys, "left_semi")
-            p = prev.select(*[F.col(c).alias(f"_p_{c}") for c in prev.columns])
-            cond = F.col("customer_id").eqNullSafe(F.col("_p_customer_id")) & F.col("sale_id").eqNullSafe(F.col("_p_sale_id"))
-            joined = emitted.join(p, cond, "left")
-            new_pair = F.col("_p_row_count").isNull()
-            delta = joined.select(
-                "customer_id",
-                F.when(new_pair & F.col("sale_id").isNotNull(), 1).otherwise(0).cast("long").alias("orders"),
-                *[(F.col(c) - F.coalesce(F.col(f"_p_{c}"), F.lit(0).cast(emitted.schema[c].dataType))).alias(c)
-                  if c not in ("revenue_exact", "revenue_inexact")
-                  else (F.coalesce(F.col(c), F.lit(0).cast(emitted.schema[c].dataType))
-                        - F.coalesce(F.col(f"_p_{c}"), F.lit(0).cast(emitted.schema[c].dataType))).alias(c)
-                  for c in PAIR_COMPONENTS],
-            ).groupBy("customer_id").agg(*[F.sum(c).alias(c) for c in mt.COMPONENTS])
-            tables.write_version(mg.keyed_upsert(pairs, emitted, keys), self.pairs_dir, version)
-            gold = tables.read_table(spark, self.gold_dir, GOLD_STORED, below=version)
-            comps = mt.combine_components(gold, delta, ["customer_id"])
-            out = mt.finalize_metrics(comps, ["customer_id"], F.current_timestamp(), keep_components=True)
-            tables.write_version(tables.conform(out, GOLD_STORED), self.gold_dir, version)
+            before = mg.null_safe_filter_join(self.pairs.read(spark, below=version), emitted, keys, "left_semi")
+            # A pair's change is its new total less its stored one.
+            signed = emitted.withColumn("orders", F.col("sale_id").isNotNull().cast("long")).unionByName(
+                before.select(*keys, *[(-F.col(c)).alias(c) for c in PAIR_COMPONENTS], (-F.col("sale_id").isNotNull().cast("long")).alias("orders")))
+            delta = signed.groupBy("customer_id").agg(*[F.sum(c).alias(c) for c in mt.COMPONENTS])
+            self.gold.append(delta.withColumn("_aggregated_at", F.current_timestamp()), version)
+            self.pairs.append(emitted, version)
         finally:
             emitted.unpersist()
 
@@ -129,7 +109,9 @@ def start_running_metrics(changes: DataFrame, gold_dir: str, checkpoint: str, tr
     update mode, upserted into gold. Correct only when nothing is updated or
     deleted."""
     totals = pair_totals(changes)
-    sink = RunningMetricsSink(gold_dir)
-    sink.prepare(changes.sparkSession, totals.schema)
+    pairs = SegmentedTable(gold_dir.rstrip("/") + "_pairs", totals.schema, replace_rows("customer_id", "sale_id"))
+    sink = RunningMetricsSink(pairs, gold_table(gold_dir))
+    for table in (sink.pairs, sink.gold):
+        table.create(changes.sparkSession.createDataFrame([], table.schema))
     writer = totals.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
     return start(writer, trigger_seconds, available_now)
