@@ -9,8 +9,7 @@ ranks below every change.
 Per key the latest valid change decides: c or u replaces all the key's rows
 by one row holding the change's values, d removes them. Keys without a change
 keep their rows untouched, repeated and null keys included. The merge is an
-anti-join plus a union; the changes side is the small one in a streaming
-batch and is broadcast only when the caller has checked its size."""
+anti-join plus a union; Spark chooses the join by the size of the changes."""
 
 from functools import reduce
 
