@@ -1,6 +1,8 @@
 import re
 from collections import Counter
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -49,6 +51,23 @@ def test_targets_share_the_total_and_respect_the_limit(spark):
         assert abs(got[s] - (3 * sizes[s] if s in full else level * w)) < 1e-6
 
 
+def test_long_documents_do_not_carry_a_source_off_its_target(spark):
+    sizes = [20_000, 9_000, 9_000, 5_000] + [100 + i for i in range(300)]
+    rows = [(i, source, "w " * n) for source in "abcd" for i, n in enumerate(sizes)]
+    taken = source_mixing.mix(spark.createDataFrame(rows, "doc_id long, source string, text string"))
+    by_source = taken.groupBy("row.source").agg(F.sum(F.col("copies") * F.col("size")).alias("taken"), F.first("target").alias("target"))
+    assert all(abs(r["taken"] / r["target"] - 1) < 0.01 for r in by_source.collect())
+
+
+def test_large_documents_are_drawn_with_the_fraction_as_probability():
+    random, chosen = np.random.default_rng(1), np.zeros(4)
+    for _ in range(4000):
+        rows = pd.DataFrame({"source_rank": 1, "source_size": 1000, "fraction": 0.4, "draw": [1, 2, 3, 4], "size": [120, 60, 60, 20], "uniform": random.random(4)})
+        drawn = source_mixing.draw_large(rows).dropna().set_index("draw")["fraction"]
+        chosen += drawn.loc[[1, 2, 3, 4]].to_numpy()
+    assert np.abs(chosen / 4000 - 0.4).max() < 0.04
+
+
 def test_mix_comes_near_its_targets_and_repeats_itself(spark, docs, repeated, no_docs):
     many = spark.range(6000).select(F.col("id").alias("doc_id"), F.concat(F.lit("s"), (F.col("id") % 7).cast("string")).alias("source"), F.repeat(F.lit("word "), (F.col("id") % 50).cast("int")).alias("text"))
     taken = source_mixing.mix(many).groupBy("row.source").agg(F.sum(F.col("copies") * F.col("size")).alias("taken"), F.first("target").alias("target"), F.max("copies").alias("most"))

@@ -5,8 +5,15 @@ Each source gets a target size in words. Its documents are repeated at one
 rate, the target over the source's size: floor(rate) copies of each, and one
 more with the rate's fraction as probability, drawn from a hash of the
 document, so that a rerun takes the same copies.
+
+Drawn each alone, a few long documents could carry a source far from its
+target. So a source's large documents are drawn first, the largest before the
+others, each with the probability that is then left: the words still wanted
+over the words still to be drawn. The small documents follow with what is left
+after that. Over all draws, each document's probability stays the fraction.
 """
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +21,7 @@ from tidewater.llm.tables import stored
 
 CYCLE = 3  # sources weigh 1, 2, 3, 1, 2, 3, ... in the order of their names
 MOST_COPIES = 3
+LARGE = 10_000  # a document is large from this part of its source's words on, so a source has at most so many
 
 
 def word_count(text: Column) -> Column:
@@ -45,19 +53,51 @@ def source_targets(sizes: DataFrame, cycle: int = CYCLE, most_copies: int = MOST
     # The first source that is not full sets the level for all that are not.
     level = F.min(F.when(~F.col("full"), F.struct("rank_by_room", "level"))).over(everything)["level"]
     target = F.when(F.col("full"), F.col("most").cast("double")).otherwise(F.col("weight") * F.col("shared_level"))
-    return weighed.withColumn("rank_by_room", F.row_number().over(by_room)).withColumn("shared_level", level).select("source", "source_size", target.alias("target"))
+    return weighed.withColumn("rank_by_room", F.row_number().over(by_room)).withColumn("shared_level", level).select("source", F.col("rank").cast("long").alias("source_rank"), "source_size", target.alias("target"))
+
+
+def _uniform(draw: Column) -> Column:
+    """A number from 0 up to 1 out of a hash."""
+    return F.shiftrightunsigned(draw, 11) / F.lit(float(1 << 53))
+
+
+def draw_large(rows: pd.DataFrame) -> pd.DataFrame:
+    """For the large documents of one source, the fraction 1 or 0 for drawn or
+    not; in a last row without `draw`, the fraction left for the small ones."""
+    rows = rows.sort_values(["size", "draw"], ascending=False)
+    left = int(rows["source_size"].iloc[0])
+    wanted = left * float(rows["fraction"].iloc[0])
+    drawn = []
+    for size, uniform in zip(rows["size"].tolist(), rows["uniform"].tolist()):
+        drawn.append(float(uniform * left < wanted))
+        wanted -= size * drawn[-1]
+        left -= size
+    rest = min(max(wanted / left, 0.0), 1.0) if left > 0 else 0.0
+    draws = pd.array([*rows["draw"].tolist(), None], dtype="Int64")
+    return pd.DataFrame({"source_rank": int(rows["source_rank"].iloc[0]), "draw": draws, "fraction": [*drawn, rest]})
 
 
 def mix(docs: DataFrame, cycle: int = CYCLE, most_copies: int = MOST_COPIES) -> DataFrame:
     """Each document once, as `row` (all its columns), with `size` (words),
     its source's `source_size` and `target`, and `copies`, the times the mix
-    takes it. A null source is a source of its own; a null text has size 0."""
-    sized = docs.select(F.struct("*").alias("row"), F.col("source"), word_count(F.col("text")).alias("size"), F.xxhash64("doc_id", "text").alias("draw"))
-    targets = stored(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), cycle, most_copies), "source-targets")
+    takes it. A null source is a source of its own; a null text has size 0.
+    Rows that repeat a source, doc_id and text are taken equally often."""
+    sized = docs.select(F.struct("*").alias("row"), F.col("source"), word_count(F.col("text")).alias("size"), F.xxhash64("source", "doc_id", "text").alias("draw"))
+    sizes = stored(sized.select("source", "size", "draw"), "document-sizes")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(1.0))
-    uniform = F.shiftrightunsigned("draw", 11) / F.lit(float(1 << 53))
-    joined = sized.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
-    return joined.withColumn("rate", rate).select("row", "size", "source_size", "target", (F.floor("rate") + (uniform < F.col("rate") - F.floor("rate")).cast("long")).alias("copies"))
+    targets = source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), cycle, most_copies)
+    targets = stored(targets.withColumn("copies", F.floor(rate)).withColumn("fraction", rate - F.floor(rate)).withColumnRenamed("source", "of"), "source-targets")
+
+    large = sizes.join(targets, F.col("source").eqNullSafe(F.col("of"))).where((F.col("size") > 0) & (F.col("size") * LARGE >= F.col("source_size")))
+    large = large.groupBy("source_rank", "source_size", "fraction", "draw").agg(F.sum("size").alias("size")).withColumn("uniform", _uniform(F.col("draw")))
+    drawn = stored(large.groupBy("source_rank").applyInPandas(draw_large, "source_rank long, draw long, fraction double"), "large-documents")
+
+    rest = drawn.where("draw is null").select(F.col("source_rank").alias("rest_of"), F.col("fraction").alias("rest"))
+    own = drawn.where("draw is not null").select(F.col("draw").alias("own_draw"), F.col("fraction").alias("own"))
+    targets = targets.join(rest, F.col("source_rank") == F.col("rest_of"), "left")
+    joined = sized.join(targets, F.col("source").eqNullSafe(F.col("of"))).join(own, F.col("draw") == F.col("own_draw"), "left")
+    extra = (_uniform(F.col("draw")) < F.coalesce("own", "rest", "fraction")).cast("long")
+    return joined.select("row", "size", "source_size", "target", (F.col("copies") + extra).alias("copies"))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
