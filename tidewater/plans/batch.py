@@ -12,8 +12,11 @@ from tidewater.operators import inspections as ins
 from tidewater.operators import merge as mg
 from tidewater.operators import metrics as mt
 from tidewater.operators import quality as qa
+from tidewater.plans import flows
 from tidewater.plans.tables import load
 from tidewater.schemas import BRONZE_COLUMNS, SALE_FIELDS
+from tidewater.session import work_folder
+from tidewater.streaming.silver import read_silver, silver_table
 
 # Fixed clock for reproducible audit stamps, and the past ingest time the
 # as-of state is rebuilt for.
@@ -45,8 +48,8 @@ def merged_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reject_invalid_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change rows that can never be applied (null key or unknown op), with
-    the reason."""
-    return ch.reject_invalid(_log(spark, tables_dir))[1]
+    the reason, as written to their quarantine table."""
+    return flows.set_aside(ch.reject_invalid(_log(spark, tables_dir))[1], f"{work_folder(spark, 'rejected')}/changes")
 
 
 def filter_upserts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,14 +77,18 @@ def changes_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cdc_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return merged_silver(spark, tables_dir)
+    """A silver table started from the snapshot, after merging the whole
+    change log into it as one new version."""
+    work = work_folder(spark, "merge")
+    silver_table(f"{work}/silver").create(mg.to_stored(_snapshot(spark, tables_dir)))
+    flows.merge_batch(_log(spark, tables_dir), f"{work}/silver", f"{work}/rejected_changes")
+    return read_silver(spark, f"{work}/silver")
 
 
 def silver_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver rebuilt from the whole log alone, starting empty."""
-    log = _log(spark, tables_dir)
-    empty = spark.createDataFrame([], mg.SILVER_STORED).select(*mg.SILVER_COLUMNS)
-    return mg.cdc_merge(empty, log)
+    silver_dir, _ = flows.rebuild_silver(_log(spark, tables_dir), work_folder(spark, "rebuild"))
+    return read_silver(spark, silver_dir)
 
 
 def cdc_merge_update(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,7 +199,10 @@ def ingest_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unparsed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return env.unparsed_files(env.first_versions(_files(spark, tables_dir)))
+    """Landing files that hold no JSON object, as written to their quarantine
+    table."""
+    found = env.unparsed_files(env.first_versions(_files(spark, tables_dir)))
+    return flows.set_aside(found, f"{work_folder(spark, 'unparsed')}/files")
 
 
 # Landing envelopes
