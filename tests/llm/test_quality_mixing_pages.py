@@ -63,8 +63,7 @@ def test_large_documents_are_drawn_with_the_fraction_as_probability():
     random, chosen = np.random.default_rng(1), np.zeros(4)
     for _ in range(4000):
         rows = pd.DataFrame({"source_rank": 1, "source_size": 1000, "fraction": 0.4, "draw": [1, 2, 3, 4], "size": [120, 60, 60, 20], "uniform": random.random(4)})
-        drawn = source_mixing.draw_large(rows).dropna().set_index("draw")["fraction"]
-        chosen += drawn.loc[[1, 2, 3, 4]].to_numpy()
+        chosen += np.isin([1, 2, 3, 4], source_mixing.draw_large(rows)["drawn"][0])
     assert np.abs(chosen / 4000 - 0.4).max() < 0.04
 
 

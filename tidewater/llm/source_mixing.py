@@ -21,7 +21,7 @@ from tidewater.llm.tables import stored
 
 CYCLE = 3  # sources weigh 1, 2, 3, 1, 2, 3, ... in the order of their names
 MOST_COPIES = 3
-LARGE = 10_000  # a document is large from this part of its source's words on, so a source has at most so many
+LARGE = 2_000  # a document is large from this part of its source's words on, so a source has at most so many
 
 
 def word_count(text: Column) -> Column:
@@ -62,19 +62,20 @@ def _uniform(draw: Column) -> Column:
 
 
 def draw_large(rows: pd.DataFrame) -> pd.DataFrame:
-    """For the large documents of one source, the fraction 1 or 0 for drawn or
-    not; in a last row without `draw`, the fraction left for the small ones."""
+    """One row for the large documents of one source: `drawn`, the `draw` of
+    each that gets the further copy, and `rest`, the fraction left for the
+    small documents."""
     rows = rows.sort_values(["size", "draw"], ascending=False)
     left = int(rows["source_size"].iloc[0])
     wanted = left * float(rows["fraction"].iloc[0])
     drawn = []
-    for size, uniform in zip(rows["size"].tolist(), rows["uniform"].tolist()):
-        drawn.append(float(uniform * left < wanted))
-        wanted -= size * drawn[-1]
+    for draw, size, uniform in zip(rows["draw"].tolist(), rows["size"].tolist(), rows["uniform"].tolist()):
+        if uniform * left < wanted:
+            drawn.append(draw)
+            wanted -= size
         left -= size
     rest = min(max(wanted / left, 0.0), 1.0) if left > 0 else 0.0
-    draws = pd.array([*rows["draw"].tolist(), None], dtype="Int64")
-    return pd.DataFrame({"source_rank": int(rows["source_rank"].iloc[0]), "draw": draws, "fraction": [*drawn, rest]})
+    return pd.DataFrame({"rank": [int(rows["source_rank"].iloc[0])], "drawn": [drawn], "rest": [rest]})
 
 
 def mix(docs: DataFrame, cycle: int = CYCLE, most_copies: int = MOST_COPIES) -> DataFrame:
@@ -88,16 +89,14 @@ def mix(docs: DataFrame, cycle: int = CYCLE, most_copies: int = MOST_COPIES) ->
     targets = source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), cycle, most_copies)
     targets = stored(targets.withColumn("copies", F.floor(rate)).withColumn("fraction", rate - F.floor(rate)).withColumnRenamed("source", "of"), "source-targets")
 
-    large = sizes.join(targets, F.col("source").eqNullSafe(F.col("of"))).where((F.col("size") > 0) & (F.col("size") * LARGE >= F.col("source_size")))
-    large = large.groupBy("source_rank", "source_size", "fraction", "draw").agg(F.sum("size").alias("size")).withColumn("uniform", _uniform(F.col("draw")))
-    drawn = stored(large.groupBy("source_rank").applyInPandas(draw_large, "source_rank long, draw long, fraction double"), "large-documents")
-
-    rest = drawn.where("draw is null").select(F.col("source_rank").alias("rest_of"), F.col("fraction").alias("rest"))
-    own = drawn.where("draw is not null").select(F.col("draw").alias("own_draw"), F.col("fraction").alias("own"))
-    targets = targets.join(rest, F.col("source_rank") == F.col("rest_of"), "left")
-    joined = sized.join(targets, F.col("source").eqNullSafe(F.col("of"))).join(own, F.col("draw") == F.col("own_draw"), "left")
-    extra = (_uniform(F.col("draw")) < F.coalesce("own", "rest", "fraction")).cast("long")
-    return joined.select("row", "size", "source_size", "target", (F.col("copies") + extra).alias("copies"))
+    is_large = (F.col("size") > 0) & (F.col("size") * LARGE >= F.col("source_size"))
+    large = sizes.join(targets, F.col("source").eqNullSafe(F.col("of"))).where(is_large).groupBy("source_rank", "source_size", "fraction", "draw").agg(F.sum("size").alias("size"))
+    drawn = large.withColumn("uniform", _uniform(F.col("draw"))).groupBy("source_rank").applyInPandas(draw_large, "rank long, drawn array<long>, rest double")
+    # One row for each source, so the texts stay where they are.
+    plans = stored(targets.join(drawn, F.col("source_rank") == F.col("rank"), "left"), "source-draws")
+    further = F.when(is_large, F.array_contains("drawn", F.col("draw"))).otherwise(_uniform(F.col("draw")) < F.coalesce("rest", "fraction"))
+    joined = sized.join(plans, F.col("source").eqNullSafe(F.col("of")))
+    return joined.select("row", "size", "source_size", "target", (F.col("copies") + further.cast("long")).alias("copies"))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
