@@ -49,6 +49,16 @@ def test_one_document_of_each_group_stays(docs, repeated, no_docs):
     assert near_duplicates.without_near_duplicates(no_docs).count() == 0
 
 
+def test_documents_without_an_id_of_their_own_are_judged_by_themselves(spark):
+    words = [f"w{i}" for i in range(400)]
+    text = lambda k, *more: " ".join([*words[100 * k : 100 * k + 100], *more])
+    rows = [(1, text(0)), (None, text(0, "x")), (None, text(1)), (None, text(1, "x")), (None, text(2)), (2, text(0, "y")), (2, text(3)), (2, text(3, "x"))]
+    made_up = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r["doc_id"], r["text"].split()[0]) for r in near_duplicates.without_near_duplicates(made_up).collect()]
+    assert sorted(kept, key=str) == [(1, "w0"), (2, "w300"), (None, "w100"), (None, "w200")]
+    assert near_duplicates.near_duplicates(made_up).where("kept").count() == 4
+
+
 def test_parities_never_exceed_the_difference():
     rng = np.random.default_rng(1)
     for n in (1, 50, 3000):

@@ -71,8 +71,8 @@ def _parities(sets: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id, n_shingles, `node` (names the set), the signature's chunks and
-    the parities; all but the first two are null for a text without words."""
+    """doc_id, text_hash, n_shingles, `node` (names the set), the signature's
+    chunks and the parities; from `node` on null for a text without words."""
 
     def sign(batches):
         for part, texts in text_batches(batches):
@@ -84,10 +84,10 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
                 least = np.minimum.reduceat((sets + seed) * seed ^ (sets * seed >> np.uint64(32)), offsets[full])
                 chunks[i // VALUES, full] |= (mix(least) >> np.uint64(64 - BITS)).astype(np.int64) << BITS * (i % VALUES)
             empty = np.diff(offsets) == 0
-            columns = [part.column("doc_id"), pa.array(np.diff(offsets)), pa.array(_set_keys(sets, offsets), mask=empty), *[pa.array(c, mask=empty) for c in (*chunks, *_parities(sets, offsets).T)]]
+            columns = [part.column("doc_id"), part.column("text_hash"), pa.array(np.diff(offsets)), pa.array(_set_keys(sets, offsets), mask=empty), *[pa.array(c, mask=empty) for c in (*chunks, *_parities(sets, offsets).T)]]
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    names = ["doc_id", "n_shingles", "node", *CHUNK_NAMES, *PARITY_NAMES]
+    names = ["doc_id", "text_hash", "n_shingles", "node", *CHUNK_NAMES, *PARITY_NAMES]
     return docs.mapInArrow(sign, ", ".join(f"{c} long" for c in names))
 
 
@@ -125,15 +125,22 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, words: int = WORDS, similarity: int = SIMILARITY) -> DataFrame:
     """For every document n_shingles, `component_id` (the smallest doc_id that
-    it reaches over links, its own included) and `kept` (whether that is its
-    own doc_id).
+    it reaches over links, its own included) and `kept` (whether it is the
+    document that stays of those: the one with that doc_id).
 
     Documents are linked when the sets of their shingles, runs of so many
     words with A-Z in lower case, share the given per cent of their union. A
     text without words is linked with nothing. Null doc_ids come after all
-    others; rows with one doc_id are separate documents.
+    others; rows with one doc_id are separate documents, of which the one with
+    the smallest hash of its text comes first.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    return _decided(docs, words, similarity).drop("text_hash")
+
+
+def _decided(docs: DataFrame, words: int = WORDS, similarity: int = SIMILARITY) -> DataFrame:
+    """near_duplicates() with the text_hash that tells apart documents without
+    a doc_id of their own."""
+    docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
     signed = stored(signatures(docs, words), "signatures")
     nodes = signed.where("node is not null").dropDuplicates(["node"]).select("node", "n_shingles", *CHUNK_NAMES, *PARITY_NAMES)
     keys = _keys(nodes)
@@ -164,11 +171,13 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, similarity: int = SIMIL
         links = stored(confirmed if links is None else confirmed.unionByName(links), "similar")
         groups = stored(components(links), "groups")
 
-    labelled = signed.select("doc_id", "n_shingles", "node").join(groups.withColumnRenamed("node", "member"), F.col("node") == F.col("member"), "left").withColumn("group", F.coalesce("component", "node"))
-    labelled = stored(labelled.select("doc_id", "n_shingles", "group"), "labelled")
-    least = labelled.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("least")).withColumnRenamed("group", "of")
-    out = labelled.join(least, F.col("group") == F.col("of"), "left").withColumn("component_id", F.coalesce("least", "doc_id"))
-    return out.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+    labelled = signed.select("doc_id", "text_hash", "n_shingles", "node").join(groups.withColumnRenamed("node", "member"), F.col("node") == F.col("member"), "left").withColumn("group", F.coalesce("component", "node"))
+    labelled = stored(labelled.select("doc_id", "text_hash", "n_shingles", "group"), "labelled")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash"))
+    least = labelled.where("group is not null").groupBy(F.col("group").alias("of")).agg(first.alias("least"))
+    stays = F.col("of").isNull() | (F.col("doc_id").eqNullSafe(F.col("least.doc_id")) & (F.col("text_hash") == F.col("least.text_hash")))
+    out = labelled.join(least, F.col("group") == F.col("of"), "left")
+    return out.select("doc_id", "text_hash", "n_shingles", F.coalesce("least.doc_id", "doc_id").alias("component_id"), stays.alias("kept"))
 
 
 def _hub_pairs(grouped: DataFrame, step: int) -> DataFrame:
@@ -205,9 +214,9 @@ def _remaining_pairs(grouped: DataFrame, nodes: DataFrame, similarity: int) -> D
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """The documents, one of each group, with all their columns. Of rows that
     repeat a doc_id and its text, one stays."""
-    decided = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("of")).distinct()
+    dropped = _decided(docs).where("not kept").select(F.col("doc_id").alias("of"), F.col("text_hash").alias("of_hash")).distinct()
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc"), F.xxhash64("text").alias("text_hash"))
-    kept = rows.join(decided, F.col("doc").eqNullSafe(F.col("of")), "left_anti")
+    kept = rows.join(dropped, F.col("doc").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("of_hash")), "left_anti")
     nth = F.row_number().over(Window.partitionBy("doc", "text_hash").orderBy("doc"))
     return kept.withColumn("nth", nth).where("nth = 1").select("row.*")
 
