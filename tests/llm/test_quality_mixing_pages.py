@@ -91,6 +91,15 @@ def test_main_text_with_and_without_an_article_element():
     assert main_text("<p>cut off in the mid") == "cut off in the mid"
 
 
+def test_text_lengths_decide_where_article_elements_are_only_teasers():
+    story = "\n".join(f"Paragraph {i} " + "of a story that stands in a plain element. " * 6 for i in range(5)).replace(" \n", "\n").strip()
+    teaser = "<article><h3><a href=x>Another story</a></h3><p>What it is about.</p></article>"
+    body = "".join(f"<p>{line}</p>" for line in story.split("\n"))
+    links = "<ul>" + "<li><a href=x>More</a></li>" * 4 + "</ul>"
+    assert main_text(f"<div>{body}</div>{links}{teaser * 3}") == story
+    assert main_text(f"<p>Log in</p><article><h1><a href=x>Title</a></h1>{body}{links}<p>End.</p></article><p>Imprint</p>") == f"Title\n{story}\nEnd."
+
+
 def test_every_page_gives_a_row(spark):
     pages = spark.createDataFrame([(1, "u", None), (1, "u", None), (None, None, "<p>é</p>")], "page_id long, url string, html string")
     assert sorted((r["text"], r["n_chars"]) for r in extract_main_text(pages).collect()) == [("", 0), ("", 0), ("é", 1)]

@@ -5,10 +5,16 @@ window of lines, the text lengths surge where the article begins and dive
 where it ends; the lines between are kept. Elements that never hold article
 text (scripts, forms, adverts and the like) are left out; menus, headers and
 footers leave a gap of empty lines, so that the sums fall to zero there.
+
+An article or main element counts only if the densest text of the page lies in
+it. Then text in such elements needs no length, and text next to them must be
+long enough by itself. Otherwise, as on a page whose elements are teasers of
+other articles, all lines are judged alike.
 """
 
 import html
 import re
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -101,23 +107,44 @@ def _element_end(page: str, name: str, at: int) -> int:
     return len(page) if article is None else max(start, article)
 
 
+def _window_sums(lines: list[tuple[str, int, bool]]) -> np.ndarray:
+    """Text length of each line and the next ones, from WINDOW lines before
+    the first one on."""
+    lengths = np.array([0] * WINDOW + [n for _, n, _ in lines] + [0] * WINDOW)
+    return np.convolve(lengths, np.ones(WINDOW, dtype=np.int64))[WINDOW - 1 :][: len(lengths)]
+
+
+def _set_apart(lines: list[tuple[str, int, bool]]) -> list[tuple[str, int, bool]]:
+    """The lines with a gap wherever an article or main element begins or ends.
+    Single links in it, such as its title, count a little; lists of links don't."""
+    out: list[tuple[str, int, bool]] = []
+    for (inside, flows), run in groupby(lines, key=lambda line: (line[2], line[1] > 0)):
+        run = list(run)
+        if out and out[-1][2] != inside:
+            out.extend([("", 0, inside)] * WINDOW)
+        out.extend([(text, 1, True) for text, _, _ in run] if inside and not flows and len(run) < WINDOW else run)
+    return out
+
+
 def main_text(page: str | None) -> str:
     """The article of a page, its lines joined by line feeds; empty if there
     is none."""
     lines = page_lines(page or "")
-    marked = any(inside for _, _, inside in lines)
-    if marked:  # only its lines count, each at least a little
-        lines = [(text, max(1, n), True) if inside else ("", 0, False) for text, n, inside in lines]
-    lengths = np.array([0] * WINDOW + [n for _, n, _ in lines] + [0] * WINDOW)
-    sums = np.convolve(lengths, np.ones(WINDOW, dtype=np.int64))[WINDOW - 1 :][: len(lengths)]  # of a line and the next ones
+    densest = int(_window_sums(lines).argmax())
+    window = lines[max(densest - WINDOW, 0) : densest]
+    marked = 2 * sum(n for _, n, inside in window if inside) > sum(n for _, n, _ in window)
+    if marked:
+        lines = _set_apart(lines)
+    sums = _window_sums(lines)
     flowing = np.diff((sums > 0).astype(np.int8), prepend=0, append=0)
     surges, dives = np.flatnonzero(flowing > 0), np.flatnonzero(flowing < 0)
     if not len(surges):
         return ""
     peaks = [int(sums[a:b].max()) for a, b in zip(surges, dives)]
-    least = 0 if marked else min(max(peaks), max(LINE_CHARS, max(peaks) // 4))
+    least = min(max(peaks), max(LINE_CHARS, max(peaks) // 4))
     # A sum surges WINDOW - 1 lines before the first line with text.
-    return "\n".join(text for a, b, peak in zip(surges, dives, peaks) if peak >= least for text, _, _ in lines[max(a - 1, 0) : b - WINDOW] if text)
+    found = [(lines[max(a - 1, 0) : b - WINDOW], peak) for a, b, peak in zip(surges, dives, peaks)]
+    return "\n".join(text for stretch, peak in found if peak >= least or (marked and stretch[-1][2]) for text, _, _ in stretch if text)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
