@@ -100,6 +100,14 @@ def test_text_lengths_decide_where_article_elements_are_only_teasers():
     assert main_text(f"<p>Log in</p><article><h1><a href=x>Title</a></h1>{body}{links}<p>End.</p></article><p>Imprint</p>") == f"Title\n{story}\nEnd."
 
 
+def test_wrappers_named_like_noise_do_not_hide_the_article():
+    comments = "<div id=comments>" + "<article class=comment-body><p>Nice text, thank you!</p></article>" * 3 + "</div>"
+    for article in (f"<article>{ARTICLE}</article>", f"<div>{ARTICLE}</div>"):
+        for wrapped in ("<div class='page has-sidebar'>%s</div>", "<div class=no-comments>%s</div>", "<form id=aspnet>%s</form>", "<form><div class='has-sidebar'>%s</div></form>"):
+            page = wrapped % f"<nav><a href=/>Home</a></nav>{article}{comments}<footer>Us</footer>"
+            assert main_text(page) == TEXT, page
+
+
 def test_every_page_gives_a_row(spark):
     pages = spark.createDataFrame([(1, "u", None), (1, "u", None), (None, None, "<p>é</p>")], "page_id long, url string, html string")
     assert sorted((r["text"], r["n_chars"]) for r in extract_main_text(pages).collect()) == [("", 0), ("", 0), ("é", 1)]

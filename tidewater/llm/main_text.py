@@ -2,9 +2,10 @@
 
 A page is cut into lines, one for each block element. Summed over a sliding
 window of lines, the text lengths surge where the article begins and dive
-where it ends; the lines between are kept. Elements that never hold article
-text (scripts, forms, adverts and the like) are left out; menus, headers and
-footers leave a gap of empty lines, so that the sums fall to zero there.
+where it ends; the lines between are kept. Elements that seldom hold article
+text (scripts, forms, adverts and the like) are left out, unless an article
+element or most of the page's text lies in them; menus, headers and footers
+leave a gap of empty lines, so that the sums fall to zero there.
 
 An article or main element counts only if the densest text of the page lies in
 it. Then text in such elements needs no length, and text next to them must be
@@ -14,7 +15,10 @@ other articles, all lines are judged alike.
 
 import html
 import re
+from bisect import bisect_right
+from collections import defaultdict
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +32,7 @@ TAG = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"
 MARKS = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 RAW = {"script", "style", "title", "textarea", "noscript", "template", "iframe"}
 ASIDE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "svg", "head"}
+WRAPPERS = {"form", "head"}  # these may hold a whole page
 EDGES = {"nav", "header", "footer"}  # the article lies between these, not around them
 MAIN = {"article", "main"}
 BLOCKS = set("address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header hr html li main ol p pre section summary table tbody tfoot thead tr ul".split())
@@ -36,77 +41,115 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 NOISE = set("ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies consent disqus footer menu modal nav navbar navigation newsletter notice notices pager pagination popup promo promoted related share sharing sidebar social sponsor sponsored subscribe subscription toolbar widget".split())
 
 
+class Tag(NamedTuple):
+    start: int
+    end: int  # of a script and the like, where its content ends
+    name: str  # empty for a comment
+    closing: bool
+    attributes: str
+    before: int  # length of the page's text before it, without that of links
+
+
+def _has_noise_marks(attributes: str) -> bool:
+    marks = " ".join("".join(m) for m in MARKS.findall(attributes)).lower()
+    return bool(NOISE.intersection(re.split(r"[^a-z]+", marks)))
+
+
 def _is_noise(name: str, attributes: str, in_main: bool) -> bool:
     if name in ASIDE or (name == "header" and not in_main):
         return True
     if not attributes or name in ("html", "body") or name in MAIN:
         return False
-    marks = " ".join("".join(m) for m in MARKS.findall(attributes)).lower()
-    return bool(NOISE.intersection(re.split(r"[^a-z]+", marks)))
+    return _has_noise_marks(attributes)
+
+
+class Tags:
+    """The tags of a page, closed by an empty one at its end."""
+
+    def __init__(self, page: str):
+        self.all: list[Tag] = []
+        self.closed_by: dict[int, int] = {}
+        self.articles: list[int] = []  # where article and main elements begin
+        opened: dict[str, list[int]] = defaultdict(list)
+        at, before, link = 0, 0, False
+        while tag := TAG.search(page, at):
+            before += 0 if link else len(page[at : tag.start()].strip())
+            at, name, closing, i = tag.end(), (tag[2] or "").lower(), bool(tag[1]), len(self.all)
+            if name in RAW and not closing:
+                end = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(page, at)
+                at = end.end() if end else len(page)
+            elif closing and opened[name]:
+                self.closed_by[opened[name].pop()] = i
+            elif name and not closing:
+                opened[name].append(i)
+                if name in MAIN and not _has_noise_marks(tag[3]):
+                    self.articles.append(i)
+            link = not closing if name == "a" else link
+            self.all.append(Tag(tag.start(), at, name, closing, tag[3] or "", before))
+        before += 0 if link else len(page[at:].strip())
+        self.all.append(Tag(len(page), len(page), "", False, "", before))
+
+    def noise_end(self, i: int) -> tuple[int, bool, bool]:
+        """For the noise element that tag i opens: the tag at which it ends,
+        whether an article lies in it, and whether most of the page's text
+        does. One that is never closed ends before the next article."""
+        nth = bisect_right(self.articles, i)
+        article = self.articles[nth] if nth < len(self.articles) else len(self.all) - 1
+        end = self.closed_by.get(i, article)
+        if i in self.closed_by and self.all[i].name in ASIDE - WRAPPERS:
+            return end, False, False
+        held = self.all[end].before - self.all[i].before
+        return end, article < end, held >= LINE_CHARS and 2 * held > self.all[-1].before
 
 
 def page_lines(page: str) -> list[tuple[str, int, bool]]:
     """The page's lines outside noise: text, length without that of links
-    (0 for a gap), and whether the line lies in an article or main element."""
+    (0 for a gap), and whether the line lies in an article or main element.
+    One within noise doesn't count as such, unless most text lies there."""
     lines: list[tuple[str, int, bool]] = []
     texts: list[str] = []
     linked, main, link = 0, 0, False
+    tags = Tags(page)
+    at, i, doubtful = 0, 0, -1  # up to tag `doubtful`, articles lie within noise
 
     def close() -> None:
         nonlocal linked
         if text := " ".join(html.unescape("".join(texts)).split()):
-            lines.append((text, max(0, len(text) - linked) if linked < 0.8 * len(text) else 0, main > 0))
+            lines.append((text, max(0, len(text) - linked) if linked < 0.8 * len(text) else 0, main > 0 and i > doubtful))
         texts.clear()
         linked = 0
 
-    at = 0
-    while tag := TAG.search(page, at):
-        between = page[at : tag.start()]
+    while i < len(tags.all):
+        tag = tags.all[i]
+        between = page[at : tag.start]
         texts.append(between)
         linked += len(between) if link else 0
-        at, name, closing = tag.end(), (tag[2] or "").lower(), bool(tag[1])
-        if not name:
-            continue
-        if name in RAW and not closing:
-            end = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(page, at)
-            at = end.end() if end else len(page)
-        elif not closing and name not in VOID and _is_noise(name, tag[3], main > 0):
-            block = name in ASIDE or name in BLOCKS
-            if block:
+        at, name = tag.end, tag.name
+        if not tag.closing and name and name not in VOID and name not in RAW and _is_noise(name, tag.attributes, main > 0):
+            end, has_article, has_most = tags.noise_end(i)
+            if not has_article and not has_most:
+                if name in ASIDE or name in BLOCKS:
+                    close()
+                    if name in EDGES and not main:
+                        lines.extend([("", 0, False)] * WINDOW)
+                closed = i in tags.closed_by
+                at, i = (tags.all[end].end, end + 1) if closed else (tags.all[end].start, end)
+                continue
+            if not has_most:
                 close()
-                if name in EDGES and not main:
-                    lines.extend([("", 0, False)] * WINDOW)
-            at = _element_end(page, name, at)
-        elif name in BLOCKS:
+                doubtful = max(doubtful, end)
+        if name in BLOCKS or name in WRAPPERS:
             close()
-            main = max(0, main + (-1 if closing else 1)) if name in MAIN else main
+            main = max(0, main + (-1 if tag.closing else 1)) if name in MAIN else main
         elif name == "a":
-            link = not closing
+            link = not tag.closing
         elif name in ("br", "td", "th"):
             texts.append(" ")
-    texts.append(page[at:])
+        i += 1
     close()
     return lines
 
 
-def _element_end(page: str, name: str, at: int) -> int:
-    """Where the element that was opened before `at` ends. One that is never
-    closed ends before an article that begins in it."""
-    depth, start, article = 1, at, None
-    while tag := TAG.search(page, at):
-        at, found = tag.end(), (tag[2] or "").lower()
-        if found in RAW and not tag[1]:
-            end = re.compile(rf"</{found}\s*>", re.IGNORECASE).search(page, at)
-            at = end.end() if end else len(page)
-        elif found == name:
-            depth += -1 if tag[1] else 1
-            if not depth:
-                return at
-        elif found in MAIN and not tag[1] and article is None:
-            article = tag.start()
-    return len(page) if article is None else max(start, article)
-
-
 def _window_sums(lines: list[tuple[str, int, bool]]) -> np.ndarray:
     """Text length of each line and the next ones, from WINDOW lines before
     the first one on."""
