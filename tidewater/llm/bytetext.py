@@ -119,11 +119,11 @@ def slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int
         start = stop
 
 
-def text_batches(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, Texts]]:
+def text_batches(batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, Texts]]:
     """Cut Arrow batches into pieces of bounded text size."""
     for batch in batches:
         texts = batch.column(column)
-        for start, stop in slices(texts):
+        for start, stop in slices(texts, max_bytes):
             part = batch.slice(start, stop - start)
             yield part, Texts(part.column(column))
 
