@@ -92,11 +92,12 @@ class Texts:
         self.data = np.frombuffer(data, dtype=np.uint8)[at[0] : at[-1]] if data is not None else np.empty(0, dtype=np.uint8)
         self.offsets = at - at[0]
 
-    def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def words(self, between: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Starts and ends of all words, and for each row the index of its
-        first word, closed by the number of words."""
+        first word, closed by the number of words. `between` marks the bytes
+        that separate words."""
         inside = np.zeros(len(self.data) + 2, dtype=bool)
-        inside[1:-1] = ~IS_SPACE[self.data]
+        inside[1:-1] = ~between[self.data]
         first = inside[1:] & ~inside[:-1]
         last = inside[:-1] & ~inside[1:]
         cuts = self.offsets[1:-1]
