@@ -17,11 +17,12 @@ from tidewater.llm.bytetext import TO_LOWER, hash_spans, mix, text_batches
 from tidewater.llm.tables import stored
 from tidewater.llm.tokens import gather
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 LONGEST = 3
 LEAST_COUNT = 10
 PER_LANGUAGE = 2000
 NO_LANGUAGE = "und"
+SHARES = 8  # tasks over which the runs that begin with one word are spread
 
 ENDS_PIECE = np.zeros(256, dtype=bool)
 ENDS_PIECE[list(b".,;:!?\n\x0b\x0c\r")] = True
@@ -31,8 +32,8 @@ BETWEEN_WORDS[list(b" \t")] = True
 
 def counted_runs(docs: DataFrame, longest: int = LONGEST) -> DataFrame:
     """For every word of the texts the run of `longest` words that it begins,
-    shorter where its piece ends before: (lang, phrase, size, n), counted within
-    each batch of texts. A-Z are in lower case."""
+    shorter where its piece ends before: (lang, phrase, n), counted within each
+    batch of texts. A-Z are in lower case."""
 
     def count(batches):
         for part, texts in text_batches(batches, max_bytes=BATCH_BYTES):
@@ -54,12 +55,15 @@ def counted_runs(docs: DataFrame, longest: int = LONGEST) -> DataFrame:
             langs = part.column("lang").dictionary_encode()
             lang = langs.indices.to_numpy()[row]
             keys = mix(hash_spans(words, begins[:-1], stops) + lang.astype(np.uint64))
-            _, one, n = np.unique(keys, return_index=True, return_counts=True)
+            # Runs with the same first word stand together, so they compress well on their way.
+            order = np.lexsort((keys, hash_spans(words, begins[:-1], begins[1:])))
+            new = np.flatnonzero(np.append(True, keys[order[1:]] != keys[order[:-1]]))
+            one, n = order[new], np.diff(np.append(new, len(order)))
             spans = stops[one] - begins[one]
             phrases = pa.LargeStringArray.from_buffers(len(one), pa.py_buffer(np.append(0, np.cumsum(spans))), pa.py_buffer(gather(words, begins[one], spans)))
-            yield pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(lang[one])), phrases.cast(pa.string()), pa.array(length[one]), pa.array(n)], names=["lang", "phrase", "size", "n"])
+            yield pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(lang[one])), phrases.cast(pa.string()), pa.array(n)], names=["lang", "phrase", "n"])
 
-    return docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text").mapInArrow(count, "lang string, phrase string, size long, n long")
+    return docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text").mapInArrow(count, "lang string, phrase string, n long")
 
 
 def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_COUNT) -> DataFrame:
@@ -67,16 +71,20 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_CO
     `least` times or more; the empty phrase has the number of all words.
 
     From the longest down, each run gives its count to the run without its last
-    word, and goes on itself only if it is frequent."""
-    counts = counted_runs(docs, longest)
+    word, and goes on itself only if it is frequent. All runs that begin with the
+    same two words are in one task, so only counts of words are shuffled again."""
+    start = lambda words: F.substring_index("phrase", " ", words)
+    share = F.hash("lang", start(1), F.pmod(F.hash(start(2)), F.lit(SHARES)))
+    counts = counted_runs(docs, longest).withColumn("share", F.pmod(share, F.lit(1 << 16))).repartition("share")
     for size in range(longest, -1, -1):
-        counts = counts.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
+        within = ["share"] if size > 1 else []
+        counts = counts.groupBy(*within, "lang", "phrase").agg(F.sum("n").alias("n"))
         if size:
-            shorter = F.struct(F.substring_index("phrase", " ", size - 1).alias("phrase"), (F.col("size") - 1).alias("size"), "n")
-            itself = F.struct("phrase", "size", "n")
-            passed = F.when(F.col("size") != size, F.array(itself)).when(F.col("n") >= least, F.array(shorter, itself)).otherwise(F.array(shorter))
-            counts = counts.select("lang", F.inline(passed))
-    return counts
+            itself, shorter = F.struct("phrase", "n"), F.struct(start(size - 1).alias("phrase"), "n")
+            passed = F.when(start(size - 1) == F.col("phrase"), F.array(itself)).when(F.col("n") >= least, F.array(shorter, itself)).otherwise(F.array(shorter))
+            counts = counts.select(*within, "lang", F.inline(passed))
+    words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
+    return counts.select("lang", "phrase", words.cast("long").alias("size"), "n")
 
 
 def part(phrase: Column, start: Column, size: Column) -> Column:
