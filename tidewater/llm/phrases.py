@@ -32,8 +32,9 @@ BETWEEN_WORDS[list(b" \t")] = True
 
 def counted_runs(docs: DataFrame, longest: int = LONGEST) -> DataFrame:
     """For every word of the texts the run of `longest` words that it begins,
-    shorter where its piece ends before: (lang, phrase, n), counted within each
-    batch of texts. A-Z are in lower case."""
+    shorter where its piece ends before: (share, lang, phrase, n), counted within
+    each batch of texts. A-Z are in lower case. Runs with the same first two words
+    have the same `share`, and those with one first word are in up to SHARES."""
 
     def count(batches):
         for part, texts in text_batches(batches, max_bytes=BATCH_BYTES):
@@ -56,14 +57,17 @@ def counted_runs(docs: DataFrame, longest: int = LONGEST) -> DataFrame:
             lang = langs.indices.to_numpy()[row]
             keys = mix(hash_spans(words, begins[:-1], stops) + lang.astype(np.uint64))
             # Runs with the same first word stand together, so they compress well on their way.
-            order = np.lexsort((keys, hash_spans(words, begins[:-1], begins[1:])))
+            word = hash_spans(words, begins[:-1], begins[1:])
+            order = np.lexsort((keys, word))
+            second = np.where(length > 1, np.append(word[1:], np.uint64(0)) % np.uint64(SHARES), np.uint64(0))
+            share = (mix(word + second) >> np.uint64(48)).astype(np.int32)
             new = np.flatnonzero(np.append(True, keys[order[1:]] != keys[order[:-1]]))
             one, n = order[new], np.diff(np.append(new, len(order)))
             spans = stops[one] - begins[one]
             phrases = pa.LargeStringArray.from_buffers(len(one), pa.py_buffer(np.append(0, np.cumsum(spans))), pa.py_buffer(gather(words, begins[one], spans)))
-            yield pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(lang[one])), phrases.cast(pa.string()), pa.array(n)], names=["lang", "phrase", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(share[one]), langs.dictionary.take(pa.array(lang[one])), phrases.cast(pa.string()), pa.array(n)], names=["share", "lang", "phrase", "n"])
 
-    return docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text").mapInArrow(count, "lang string, phrase string, n long")
+    return docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text").mapInArrow(count, "share int, lang string, phrase string, n long")
 
 
 def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_COUNT) -> DataFrame:
@@ -74,14 +78,14 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_CO
     word, and goes on itself only if it is frequent. All runs that begin with the
     same two words are in one task, so only counts of words are shuffled again."""
     start = lambda words: F.substring_index("phrase", " ", words)
-    share = F.hash("lang", start(1), F.pmod(F.hash(start(2)), F.lit(SHARES)))
-    counts = counted_runs(docs, longest).withColumn("share", F.pmod(share, F.lit(1 << 16))).repartition("share")
+    counts = counted_runs(docs, longest).repartition("share")
     for size in range(longest, -1, -1):
         within = ["share"] if size > 1 else []
         counts = counts.groupBy(*within, "lang", "phrase").agg(F.sum("n").alias("n"))
         if size:
             itself, shorter = F.struct("phrase", "n"), F.struct(start(size - 1).alias("phrase"), "n")
-            passed = F.when(start(size - 1) == F.col("phrase"), F.array(itself)).when(F.col("n") >= least, F.array(shorter, itself)).otherwise(F.array(shorter))
+            other_size = (start(size - 1) == F.col("phrase")) | (start(size) != F.col("phrase"))
+            passed = F.when(other_size, F.array(itself)).when(F.col("n") >= least, F.array(shorter, itself)).otherwise(F.array(shorter))
             counts = counts.select(*within, "lang", F.inline(passed))
     words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
     return counts.select("lang", "phrase", words.cast("long").alias("size"), "n")
