@@ -41,7 +41,7 @@ _powers = [np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)]
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers 0 to n - 1 of the hash base and of its inverse, modulo 2**64."""
     if len(_powers[0]) < n:
-        size = max(n, SLICE_BYTES + 1)
+        size = -(-n // SLICE_BYTES) * SLICE_BYTES + 1  # in steps, so that it rarely grows
         tables = []
         for base in (_BASE, _BASE_INVERSE):
             steps = np.full(size, base, dtype=np.uint64)

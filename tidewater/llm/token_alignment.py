@@ -14,6 +14,7 @@ once.
 """
 
 import os
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,8 @@ from tidewater.llm.frequent import most_frequent
 from tidewater.llm.tables import stored
 from tidewater.llm.tokens import gather, tokenizer_path
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20  # texts whose distinct chunks are aligned once
+PART_BYTES = 1 << 18  # chunks given to the tokenizers as one text
 FREQUENT_PAIRS = 200_000  # sent to all tasks: 25 bytes each
 MARK = "▁"  # how B writes a space
 SCHEMA = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, times array<long>"
@@ -73,6 +75,11 @@ class Aligner:
         self.letters_b = np.frombuffer(b"".join(decoded), dtype=np.uint8)
         self.lengths_b = np.array([len(x) for x in decoded])
         self.begins_b = np.cumsum(self.lengths_b) - self.lengths_b
+        # Every id in decimal digits, with room for a separator.
+        numbers = [b"%d " % i for i in range(max(len(self.lengths_a), len(pieces)))]
+        self.digits = np.frombuffer(b"".join(numbers), dtype=np.uint8)
+        self.digit_sizes = np.array([len(x) for x in numbers])
+        self.digit_begins = np.cumsum(self.digit_sizes) - self.digit_sizes
 
     @staticmethod
     def _ends(spans: np.ndarray, lengths: np.ndarray, bytes_at: np.ndarray) -> np.ndarray:
@@ -107,7 +114,7 @@ class Aligner:
         each chunk its numbers of tokens, groups and links, whether B's tokens
         spell it, and its groups as text; and the linked pairs of all chunks."""
         ids_a, ends_a, ids_b, ends_b = self.tokens(text)
-        cuts = np.intersect1d(ends_a, ends_b)
+        cuts = np.intersect1d(ends_a, ends_b, assume_unique=True)
         group_a, group_b = np.searchsorted(cuts, ends_a), np.searchsorted(cuts, ends_b)
         in_a, in_b = np.bincount(group_a, minlength=len(cuts)), np.bincount(group_b, minlength=len(cuts))
         to_a, to_b = np.cumsum(in_a), np.cumsum(in_b)
@@ -121,8 +128,16 @@ class Aligner:
         same = gather(self.letters_b, self.begins_b[ids_b[right]], sizes[right]) == gather(data, ends_b[right] - sizes[right], sizes[right])
         wrong[np.repeat(right, sizes[right])[~same]] = True
 
-        text_a, text_b = [str(i) for i in ids_a.tolist()], [str(i) for i in ids_b.tolist()]
-        groups = [",".join(text_a[i:j]) + "|" + ",".join(text_b[k:m]) for i, j, k, m in zip((to_a - in_a).tolist(), to_a.tolist(), (to_b - in_b).tolist(), to_b.tolist())]
+        # A group is written as its A tokens, then its B tokens.
+        place_a, place_b = np.arange(len(ids_a)) + (to_b - in_b)[group_a], np.arange(len(ids_b)) + to_a[group_b]
+        ids, separators = np.empty(len(ids_a) + len(ids_b), dtype=np.int64), np.full(len(ids_a) + len(ids_b), ord(","), dtype=np.uint8)
+        ids[place_a], ids[place_b] = ids_a, ids_b
+        separators[place_a[to_a - 1]], separators[place_b[to_b - 1]] = ord("|"), ord(";")
+        written = gather(self.digits, self.digit_begins[ids], self.digit_sizes[ids])
+        ends = np.cumsum(self.digit_sizes[ids])
+        written[ends - 1] = separators
+        written = written.tobytes().decode()
+
         last = np.searchsorted(cuts, closes, side="right")
         up_to = lambda totals: np.diff(np.append(0, totals)[last], prepend=0)
         return {
@@ -131,21 +146,22 @@ class Aligner:
             "n_groups": np.diff(last, prepend=0),
             "n_links": up_to(np.cumsum(in_a * in_b)),
             "n_wrong": np.bincount(np.searchsorted(closes, ends_b[wrong]), minlength=len(closes)),
-            "groups": [";".join(groups[i:j]) for i, j in zip([0, *last[:-1].tolist()], last.tolist())],
+            "groups": [written[i:j] for i, j in pairwise(np.append(0, ends)[np.append(0, (to_a + to_b)[last - 1])].tolist())],
             "pairs": np.repeat(ids_a, partners) << 32 | other,
         }
 
     def align_chunks(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, closed: np.ndarray) -> dict[str, np.ndarray | list]:
-        """Align chunks: all that can stand before others as one text, the rest
+        """Align chunks: those that can stand before others many at once, the rest
         one by one. The results are in this order, which `order` tells."""
         raw = data.tobytes()
         together, alone = np.flatnonzero(closed), np.flatnonzero(~closed)
         parts = []
-        if len(together):
-            text = b"".join([raw[a:b] for a, b in zip(starts[together].tolist(), ends[together].tolist())])
-            parts.append(self.align(text.decode(), np.cumsum(ends[together] - starts[together])))
+        share = np.cumsum(ends[together] - starts[together]) // PART_BYTES
+        for some in np.split(together, np.flatnonzero(np.diff(share)) + 1) if len(together) else []:
+            text = b"".join([raw[a:b] for a, b in zip(starts[some].tolist(), ends[some].tolist())])
+            parts.append(self.align(text.decode(), np.cumsum(ends[some] - starts[some])))
         parts += [self.align(raw[a:b].decode(), np.array([b - a])) for a, b in zip(starts[alone].tolist(), ends[alone].tolist())]
-        joined = {k: sum((p[k] for p in parts), []) if k == "groups" else np.concatenate([p[k] for p in parts]) for k in parts[0]}
+        joined = {k: [x for p in parts for x in p[k]] if k == "groups" else np.concatenate([p[k] for p in parts]) for k in parts[0]}
         return {**joined, "order": np.concatenate([together, alone])}
 
 
@@ -181,7 +197,7 @@ def _align_batch(aligner: Aligner, texts: Texts) -> list[pa.Array]:
 
     spelled, bounds = chunks["groups"], first.tolist()
     which = which.tolist()
-    groups = [";".join([spelled[i] for i in which[a:b]]) if ok else "" for a, b, ok in zip(bounds[:-1], bounds[1:], good.tolist())]
+    groups = ["".join([spelled[i] for i in which[a:b]])[:-1] if ok else "" for a, b, ok in zip(bounds[:-1], bounds[1:], good.tolist())]
     return [*[pa.array(np.where(good, total(c), 0)) for c in counts], pa.array(groups), *lists]
 
 
