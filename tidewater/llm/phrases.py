@@ -13,11 +13,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.bytetext import TO_LOWER, hash_spans, mix, text_batches
+from tidewater.llm.bytetext import TO_LOWER, hash_runs, hash_spans, mix, text_batches
 from tidewater.llm.tables import stored
 from tidewater.llm.tokens import gather
 
 BATCH_BYTES = 4 << 20
+OUTPUT_RUNS = 100_000  # runs written at once
 LONGEST = 3
 LEAST_COUNT = 10
 PER_LANGUAGE = 2000
@@ -55,17 +56,21 @@ def counted_runs(docs: DataFrame, longest: int = LONGEST) -> DataFrame:
 
             langs = part.column("lang").dictionary_encode()
             lang = langs.indices.to_numpy()[row]
-            keys = mix(hash_spans(words, begins[:-1], stops) + lang.astype(np.uint64))
-            # Runs with the same first word stand together, so they compress well on their way.
             word = hash_spans(words, begins[:-1], begins[1:])
+            keys = mix(hash_runs(word, at, at + length) + lang.astype(np.uint64))
+            # Runs with the same first word stand together, so they compress well on their way.
             order = np.lexsort((keys, word))
+            new = np.flatnonzero(np.append(True, keys[order[1:]] != keys[order[:-1]]))
+            distinct, n = order[new], np.diff(np.append(new, len(order)))
             second = np.where(length > 1, np.append(word[1:], np.uint64(0)) % np.uint64(SHARES), np.uint64(0))
             share = (mix(word + second) >> np.uint64(48)).astype(np.int32)
-            new = np.flatnonzero(np.append(True, keys[order[1:]] != keys[order[:-1]]))
-            one, n = order[new], np.diff(np.append(new, len(order)))
-            spans = stops[one] - begins[one]
-            phrases = pa.LargeStringArray.from_buffers(len(one), pa.py_buffer(np.append(0, np.cumsum(spans))), pa.py_buffer(gather(words, begins[one], spans)))
-            yield pa.RecordBatch.from_arrays([pa.array(share[one]), langs.dictionary.take(pa.array(lang[one])), phrases.cast(pa.string()), pa.array(n)], names=["share", "lang", "phrase", "n"])
+            for i in range(0, len(distinct), OUTPUT_RUNS):
+                one = distinct[i : i + OUTPUT_RUNS]
+                spans = stops[one] - begins[one]
+                offsets = np.append(0, np.cumsum(spans)).astype(np.int32)
+                phrases = pa.StringArray.from_buffers(len(one), pa.py_buffer(offsets), pa.py_buffer(gather(words, begins[one], spans)))
+                columns = [pa.array(share[one]), langs.dictionary.take(pa.array(lang[one])), phrases, pa.array(n[i : i + OUTPUT_RUNS])]
+                yield pa.RecordBatch.from_arrays(columns, names=["share", "lang", "phrase", "n"])
 
     return docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text").mapInArrow(count, "share int, lang string, phrase string, n long")
 
