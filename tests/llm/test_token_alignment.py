@@ -46,10 +46,13 @@ def written(groups):
     return ";".join(",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in groups)
 
 
-def test_chunks_align_like_whole_texts(aligner):
+@pytest.mark.parametrize("remembered", [0, 400_000])
+def test_chunks_align_like_whole_texts(aligner, remembered, monkeypatch):
+    monkeypatch.setattr(token_alignment, "REMEMBERED", remembered)
     rng = random.Random(2)
     parts = ["a", "be", " ", "  ", "\n", "é", "日", "𐍈", "한", "́", "the", "\r", ";", "\xa0", "　", "\x00", "<0x41>", "<unk>", "<|endoftext|>", "👩‍👩‍👧", "\x1c"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(14))) for _ in range(2500)] + ["a▁", " b", "x▁ y", "▁"]
+    token_alignment._align_batch(aligner, Texts(pa.array([" " + t for t in texts[::5] if t])))
     columns = token_alignment._align_batch(aligner, Texts(pa.array([t and " " + t for t in texts])))
     for i, text in enumerate(texts):
         groups = plain_groups(aligner, text)

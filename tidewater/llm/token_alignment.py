@@ -9,8 +9,8 @@ back to), so those places are refined with the tokens' decoded bytes. Between
 two cuts lies a group: the smallest stretch that whole tokens of both cover.
 
 No token of either reaches from a visible character over the space after it.
-So a text falls into chunks there, and each distinct chunk of a batch is aligned
-once.
+So a text falls into chunks there, and a chunk that comes again isn't aligned
+again.
 """
 
 import os
@@ -28,6 +28,7 @@ from tidewater.llm.tokens import gather, tokenizer_path
 
 BATCH_BYTES = 4 << 20  # texts whose distinct chunks are aligned once
 PART_BYTES = 1 << 18  # chunks given to the tokenizers as one text
+REMEMBERED = 400_000  # aligned chunks that a worker keeps for later batches: about 100 MB
 FREQUENT_PAIRS = 200_000  # sent to all tasks: 25 bytes each
 MARK = "▁"  # how B writes a space
 SCHEMA = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, times array<long>"
@@ -80,6 +81,8 @@ class Aligner:
         self.digits = np.frombuffer(b"".join(numbers), dtype=np.uint8)
         self.digit_sizes = np.array([len(x) for x in numbers])
         self.digit_begins = np.cumsum(self.digit_sizes) - self.digit_sizes
+        self.keys = np.empty(0, dtype=np.uint64)
+        self.known: dict[str, np.ndarray | list] = {}
 
     @staticmethod
     def _ends(spans: np.ndarray, lengths: np.ndarray, bytes_at: np.ndarray) -> np.ndarray:
@@ -147,22 +150,32 @@ class Aligner:
             "n_links": up_to(np.cumsum(in_a * in_b)),
             "n_wrong": np.bincount(np.searchsorted(closes, ends_b[wrong]), minlength=len(closes)),
             "groups": [written[i:j] for i, j in pairwise(np.append(0, ends)[np.append(0, (to_a + to_b)[last - 1])].tolist())],
-            "pairs": np.repeat(ids_a, partners) << 32 | other,
+            "pairs": np.repeat(ids_a, partners) * len(self.lengths_b) + other,
         }
 
-    def align_chunks(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, closed: np.ndarray) -> dict[str, np.ndarray | list]:
-        """Align chunks: those that can stand before others many at once, the rest
-        one by one. The results are in this order, which `order` tells."""
+    def align_chunks(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, closed: np.ndarray) -> tuple[dict[str, np.ndarray | list], np.ndarray]:
+        """Aligned chunks, and which of them each of the given ones is."""
+        keys, one, which = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
+        new = one[~np.isin(keys, self.keys)]
+        # Those that can stand before others go to the tokenizers many at once, the rest one by one.
+        together, alone = new[closed[new]], new[~closed[new]]
+        share = np.cumsum(ends[together] - starts[together]) // PART_BYTES
+        texts = np.split(together, np.flatnonzero(np.diff(share)) + 1) if len(together) else []
+        texts += list(alone[:, None])
         raw = data.tobytes()
-        together, alone = np.flatnonzero(closed), np.flatnonzero(~closed)
         parts = []
-        share = np.cumsum(ends[together] - starts[together]) // PART_BYTES
-        for some in np.split(together, np.flatnonzero(np.diff(share)) + 1) if len(together) else []:
+        for some in texts:
             text = b"".join([raw[a:b] for a, b in zip(starts[some].tolist(), ends[some].tolist())])
             parts.append(self.align(text.decode(), np.cumsum(ends[some] - starts[some])))
-        parts += [self.align(raw[a:b].decode(), np.array([b - a])) for a, b in zip(starts[alone].tolist(), ends[alone].tolist())]
-        joined = {k: [x for p in parts for x in p[k]] if k == "groups" else np.concatenate([p[k] for p in parts]) for k in parts[0]}
-        return {**joined, "order": np.concatenate([together, alone])}
+            parts[-1]["keys"] = keys[which[some]]
+        if self.known:
+            parts.insert(0, self.known)
+        chunks = {k: [x for p in parts for x in p[k]] if k == "groups" else np.concatenate([p[k] for p in parts]) for k in parts[0]}
+        order = np.argsort(chunks["keys"])
+        place = order[np.searchsorted(chunks["keys"], keys, sorter=order)]
+        keep = len(order) <= REMEMBERED
+        self.known, self.keys = (chunks, chunks["keys"]) if keep else ({}, self.keys[:0])
+        return chunks, place[which]
 
 
 _aligners: dict[tuple[str, str], Aligner] = {}
@@ -176,24 +189,22 @@ def _align_batch(aligner: Aligner, texts: Texts) -> list[pa.Array]:
         return [none] * len(counts) + [pa.array([""] * texts.rows), empty, empty]
     starts, closed = chunk_starts(texts)
     ends = np.append(starts[1:], len(texts.data))
-    _, one, which = np.unique(hash_spans(texts.data, starts, ends), return_index=True, return_inverse=True)
-    chunks = aligner.align_chunks(texts.data, starts[one], ends[one], closed[one])
-    place = np.empty(len(one), dtype=np.int64)
-    place[chunks["order"]] = np.arange(len(one))
-    which = place[which]
+    chunks, which = aligner.align_chunks(texts.data, starts, ends, closed)
     first = np.searchsorted(starts, texts.offsets)
     total = lambda column: np.diff(np.append(0, np.cumsum(chunks[column][which]))[first])
     good = total("n_wrong") == 0
 
     # Pairs of each text, distinct, with the number of links that show them.
-    pairs, number = np.unique(chunks["pairs"], return_inverse=True)
     row = np.repeat(np.arange(texts.rows), np.diff(first))
     used = which[good[row]]
     sizes = chunks["n_links"][used]
     begins = (np.cumsum(chunks["n_links"]) - chunks["n_links"])[used]
-    found, times = np.unique(np.repeat(row[good[row]], sizes) * max(1, len(pairs)) + gather(number, begins, sizes), return_counts=True)
-    offsets = pa.array(np.searchsorted(found, np.arange(texts.rows + 1) * len(pairs)), type=pa.int32())
-    lists = [pa.ListArray.from_arrays(offsets, pa.array(values)) for values in (pairs[found % max(1, len(pairs))], times)]
+    n_b = len(aligner.lengths_b)
+    n_pairs = len(aligner.lengths_a) * n_b
+    found, times = np.unique(np.repeat(row[good[row]], sizes) * n_pairs + gather(chunks["pairs"], begins, sizes), return_counts=True)
+    offsets = pa.array(np.searchsorted(found, np.arange(texts.rows + 1) * n_pairs), type=pa.int32())
+    pairs = found % n_pairs
+    lists = [pa.ListArray.from_arrays(offsets, pa.array(values)) for values in (pairs // n_b << 32 | pairs % n_b, times)]
 
     spelled, bounds = chunks["groups"], first.tolist()
     which = which.tolist()
