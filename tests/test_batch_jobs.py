@@ -37,6 +37,9 @@ CASES = [
     (batch.row_counts, batch_sql.ROW_COUNTS, None),
     (batch.bronze_quality_suite, batch_sql.BRONZE_QUALITY_REPORT, None),
     (batch.quality_report, batch_sql.SNAPSHOT_QUALITY_REPORT, None),
+    (batch.sale_history, batch_sql.SALE_HISTORY, None),
+    (batch.daily_sales_restated, batch_sql.RESTATED_DAILY_SALES, None),
+    (batch.silver_clean_load, batch_sql.CLEAN_SILVER, SILVER9),
     (batch.orphan_changes, batch_sql.ORPHAN_CHANGES, None),
     (batch.ingest_lag, batch_sql.INGEST_LAG, None),
     (batch.approx_orders, batch_sql.APPROX_ORDERS_EXACT, ["customer_id", "total_orders"]),

@@ -1,5 +1,7 @@
 """Batch flows: what they write, and what they leave alone when they stop."""
 
+from datetime import datetime
+
 import pytest
 
 from test_merge_scenarios import EXPECTED, change_row, scenario_df
@@ -61,3 +63,19 @@ def test_a_rebuild_replaces_silver_and_checkpoint_together(spark, tmp_path):
     job = silver.SilverMerge(silver_dir=second[0])
     silver.start_silver_merge(table_stream(spark, log, BRONZE), job, second[1], available_now=True).awaitTermination()
     assert _sales(spark, second[0]) == EXPECTED["latest"][0]
+
+
+def test_clean_load_names_the_failed_checks_and_keeps_silver_when_the_suite_fails(spark, tmp_path):
+    # Changes made up for the test, the second and third broken on purpose.
+    at = datetime(2026, 3, 1)
+    rows = [("S1", "C1", "P1", "2026-03-01 00:00:00", 1, 2.0, "c"), ("S2", "c1", "P1", None, 0, 2.0, "c"), (None, "C1", "P1", "x", 1, float("nan"), "U")]
+    changes = spark.createDataFrame([(*r, at, f"f{i}", at) for i, r in enumerate(rows)], BRONZE)
+    silver_dir, quarantine = _empty_silver(spark, tmp_path), str(tmp_path / "quarantine")
+    flows.load_clean(changes, silver_dir, quarantine)
+    assert [r.sale_id for r in silver.read_silver(spark, silver_dir).collect()] == ["S1"]
+    aside = {r._source_file: r.failed_checks for r in tables.read_table(spark, quarantine).collect()}
+    assert aside == {"f1": ["regex customer_id", "between quantity", "not_null event_ts"], "f2": ["in_set cdc_op", "not_null sale_id"]}
+    version = tables.latest_version(spark, silver_dir)
+    with pytest.raises(QualityGateError):
+        flows.load_clean(changes.drop("product_id"), silver_dir, quarantine)
+    assert tables.latest_version(spark, silver_dir) == version

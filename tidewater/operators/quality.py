@@ -71,6 +71,13 @@ def failing(check: Check) -> Column:
     return F.coalesce(bad, F.lit(False))
 
 
+def failed_checks(suite=STANDARD_SUITE) -> Column:
+    """The row checks of ``suite`` that a row fails, as an array of texts like
+    `between quantity`; empty for a clean row."""
+    names = [F.when(failing(chk), F.lit(f"{chk.check_type} {chk.column}")) for chk in suite if chk.check_type != "exists"]
+    return F.array_compact(F.array(*names))
+
+
 REPORT_SCHEMA = T.StructType(
     [
         T.StructField("check_no", T.IntegerType()),

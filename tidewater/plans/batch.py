@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import changes as ch
 from tidewater.operators import envelope as env
+from tidewater.operators import history as hs
 from tidewater.operators import inspections as ins
 from tidewater.operators import merge as mg
 from tidewater.operators import metrics as mt
@@ -85,6 +86,15 @@ def cdc_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_silver(spark, f"{work}/silver")
 
 
+def silver_clean_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver started from the snapshot, after merging the changes of the log
+    that pass every quality check; the others are in the quarantine table."""
+    work = work_folder(spark, "clean")
+    silver_table(f"{work}/silver").create(mg.to_stored(_snapshot(spark, tables_dir)))
+    flows.load_clean(_log(spark, tables_dir), f"{work}/silver", f"{work}/quarantine")
+    return read_silver(spark, f"{work}/silver")
+
+
 def silver_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver rebuilt from the whole log alone, starting empty."""
     silver_dir, _ = flows.rebuild_silver(_log(spark, tables_dir), work_folder(spark, "rebuild"))
@@ -113,9 +123,17 @@ def state_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select(*IMAGE)
 
 
+def sale_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hs.sale_history(_snapshot(spark, tables_dir), _log(spark, tables_dir))
+
+
 # Metrics
 
 
+def daily_sales_restated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hs.daily_sales_restated(_snapshot(spark, tables_dir), _log(spark, tables_dir))
+
+
 def customer_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mt.customer_metrics(_snapshot(spark, tables_dir), F.current_timestamp())
 
@@ -205,6 +223,10 @@ def unparsed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flows.set_aside(found, f"{work_folder(spark, 'unparsed')}/files")
 
 
+def landing_field_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return env.field_report(env.first_versions(_files(spark, tables_dir)))
+
+
 # Landing envelopes
 
 

@@ -113,15 +113,64 @@ SNAPSHOT_CUSTOMER_METRICS = metrics_sql("SELECT * FROM sale_snapshot")
 
 MERGED_CUSTOMER_METRICS = metrics_sql(MERGED_SILVER)
 
-MERGED_DAILY_METRICS = metrics_sql(
-    MERGED_SILVER,
-    group="sale_date",
-    group_expr=(
-        "CASE WHEN regexp_full_match(event_ts, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
-        "THEN CAST(try_strptime(event_ts, '%Y-%m-%d %H:%M:%S') AS DATE) END"
-    ),
+SALE_DAY = (
+    "CASE WHEN regexp_full_match(event_ts, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
+    "THEN CAST(try_strptime(event_ts, '%Y-%m-%d %H:%M:%S') AS DATE) END"
 )
 
+MERGED_DAILY_METRICS = metrics_sql(MERGED_SILVER, group="sale_date", group_expr=SALE_DAY)
+
+SALE_HISTORY = f"""
+    WITH files AS (
+        SELECT *, row_number() OVER (PARTITION BY sale_id, _source_modified, _source_file ORDER BY _ingested_at) AS copy
+        FROM ({VALID_CHANGES})),
+    ordered AS (
+        SELECT *, lead(_source_modified) OVER (PARTITION BY sale_id ORDER BY _source_modified, _source_file) AS valid_to
+        FROM files WHERE copy = 1)
+    SELECT sale_id, customer_id, product_id, event_ts, quantity, price, cdc_op, _source_modified AS valid_from, valid_to,
+           valid_to IS NULL AS is_current
+    FROM ordered WHERE cdc_op <> 'd'
+    UNION ALL
+    SELECT s.sale_id, s.customer_id, s.product_id, s.event_ts, s.quantity, s.price, s.cdc_op, NULL, c.first_change,
+           c.first_change IS NULL
+    FROM sale_snapshot s
+    LEFT JOIN (SELECT sale_id, min(_source_modified) AS first_change FROM ({VALID_CHANGES}) GROUP BY sale_id) c
+      ON c.sale_id = s.sale_id
+"""
+
+# The merge repeated for every sale day, with the changes ingested by its end.
+SALES_AT_DAY_END = f"""
+    WITH days AS (
+        SELECT DISTINCT {SALE_DAY} AS day FROM (SELECT event_ts FROM change_log UNION ALL SELECT event_ts FROM sale_snapshot)),
+    latest AS (
+        SELECT d.day, v.*, row_number() OVER (
+                   PARTITION BY d.day, sale_id ORDER BY _source_modified DESC, _source_file DESC, _ingested_at) AS rn
+        FROM days d JOIN ({VALID_CHANGES}) v ON v._ingested_at <= (d.day + INTERVAL 1 DAY) AT TIME ZONE 'UTC'),
+    rows_of_day AS (
+        SELECT day, sale_id, event_ts, quantity, price FROM latest WHERE rn = 1 AND cdc_op <> 'd'
+        UNION ALL
+        SELECT d.day, s.sale_id, s.event_ts, s.quantity, s.price FROM days d CROSS JOIN sale_snapshot s
+        WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.day = d.day AND l.sale_id = s.sale_id))
+    SELECT day AS sale_date, sale_id, quantity, price FROM rows_of_day WHERE {SALE_DAY} = day
+"""
+
+RESTATED_DAILY_SALES = f"""
+    SELECT sale_date, coalesce(f.total_orders, 0) AS first_orders, f.total_revenue AS first_revenue,
+           coalesce(l.total_orders, 0) AS final_orders, l.total_revenue AS final_revenue
+    FROM ({metrics_sql(SALES_AT_DAY_END, group="sale_date")}) f
+    FULL JOIN ({MERGED_DAILY_METRICS}) l USING (sale_date) WHERE sale_date IS NOT NULL
+"""
+
+CLEAN_CHANGES = """
+    SELECT * FROM change_log
+    WHERE sale_id IS NOT NULL AND event_ts IS NOT NULL AND cdc_op IN ('c', 'u', 'd')
+      AND coalesce(regexp_full_match(customer_id, 'C[0-9]+'), true)
+      AND coalesce(regexp_full_match(product_id, 'P[0-9]+'), true)
+      AND coalesce(quantity >= 1, true) AND coalesce(price >= 1, true)
+"""
+
+CLEAN_SILVER = MERGED_SILVER.replace(VALID_CHANGES, CLEAN_CHANGES)
+
 GROUPED_SUMS = """
     SELECT customer_id, sum(quantity) AS sum_quantity,
            CASE WHEN bool_or(isnan(price)) THEN 'NaN'::DOUBLE

@@ -5,10 +5,11 @@ as one new complete version."""
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.operators import merge as mg
 from tidewater.operators.changes import reject_invalid
-from tidewater.operators.quality import enforce_gate, quality_report
+from tidewater.operators.quality import STANDARD_SUITE, enforce_gate, failed_checks, quality_report
 from tidewater.schemas import SILVER_STORED
 from tidewater.sources import tables
 from tidewater.streaming.silver import silver_table
@@ -44,6 +45,18 @@ def merge_batch(changes: DataFrame, silver_dir: str, quarantine_dir: str | None
     return version
 
 
+def load_clean(changes: DataFrame, silver_dir: str, quarantine_dir: str) -> int:
+    """Merge the changes that pass every quality check into silver as its next
+    version, whose number is returned; the others go to the quarantine table
+    with the checks that they fail (`failed_checks`). So one bad row doesn't stop
+    the flow. If the suite fails even on the clean rows, as it does when a column
+    is missing, `QualityGateError` is raised and silver stays as it was."""
+    present = tuple(c for c in STANDARD_SUITE if c.column in changes.columns)
+    checked = changes.withColumn("failed_checks", failed_checks(present))
+    set_aside(checked.filter(F.size("failed_checks") > 0), quarantine_dir)
+    return merge_batch(checked.filter(F.size("failed_checks") == 0).drop("failed_checks"), silver_dir, gate=True)
+
+
 def rebuild_silver(log: DataFrame, root: str) -> tuple[str, str]:
     """Build silver anew from the whole change log and give it a new stream
     checkpoint. Returns both folders.
