@@ -42,9 +42,8 @@ def folder_size(folder):
     return sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(folder) for f in files if f.endswith(".parquet"))
 
 
-@pytest.mark.parametrize("keep_bases", [None, 2])
-def test_tables_equal_the_batch_result_after_every_batch_fold_and_replay(spark, tmp_path, keep_bases):
-    job = make_job(tmp_path, fold_every=2, keep_bases=keep_bases)
+def test_tables_equal_the_batch_result_after_every_batch_fold_and_replay(spark, tmp_path):
+    job = make_job(tmp_path, fold_every=2)
     job.prepare(spark)
     log = spark.createDataFrame([], BRONZE)
     for i, items in enumerate(BATCHES):
@@ -55,7 +54,7 @@ def test_tables_equal_the_batch_result_after_every_batch_fold_and_replay(spark,
             job(batch, i)
             assert rows_of_spark(silver.read_silver(spark, job.silver_dir), SALES) == rows_of_spark(want, SALES)
             assert rows_of_spark(silver.read_gold(spark, job.gold_dir), GOLD) == rows_of_spark(mt.customer_metrics(want), GOLD)
-    assert sorted(tables.complete_versions(spark, job.silver_dir)) == ([0, 1, 3, 5] if keep_bases is None else [3, 5])
+    assert sorted(tables.complete_versions(spark, job.silver_dir)) == [0, 1, 3, 5]
 
 
 def test_a_batch_writes_its_changes_and_not_the_table(spark, tmp_path):

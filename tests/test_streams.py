@@ -78,3 +78,33 @@ def test_batch_log_numbers_every_ingest_batch_in_order(spark, small_dir):
     assert [r[1] for r in rows] == sorted(r[1] for r in rows)
     summary = {r.batch_ingested_at: (r.row_count, r.key_count) for r in batch.batch_change_summary(spark, small_dir).collect()}
     assert len(rows) == len(summary) and all(summary[r[1]] == (r[2], r[3]) for r in rows)
+
+
+def test_each_path_is_ingested_once_in_its_earliest_version(spark, tmp_path):
+    # Landing listings made up for the test.
+    from datetime import datetime, timedelta
+
+    from tidewater.schemas import LANDING_FILE
+    from tidewater.streaming import bronze
+
+    def listed(name, hour, key):
+        content = f'{{"op":"c","after":{{"sale_id":"{key}"}}}}'
+        return (name, datetime(2026, 3, 1) + timedelta(hours=hour), len(content), content)
+
+    def arrive(folder, *files):
+        spark.createDataFrame(files, LANDING_FILE).write.parquet(str(tmp_path / "listings" / folder))
+        run()
+
+    def run():
+        listing = table_stream(spark, str(tmp_path / "listings"), LANDING_FILE, recursive=True)
+        bronze.start_listing_ingest(listing, job, str(tmp_path / "chk"), available_now=True).awaitTermination()
+
+    job = bronze.ListingIngest(str(tmp_path / "bronze"))
+    arrive("1", listed("a", 2, "a2"), listed("a", 1, "a1"), listed("a", 1, "a1"), listed("b", 1, "b1"))
+    arrive("2", listed("a", 0, "a0"), listed("b", 1, "b1"), listed("c", 5, "c5"))
+    run()
+    rows = tables.read_all_versions(spark, job.table_dir, BRONZE).collect()
+    assert sorted((r._source_file, r.sale_id) for r in rows) == [("a", "a1"), ("b", "b1"), ("c", "c5")]
+    # A batch that runs again after a crash writes nothing more.
+    job(spark.createDataFrame([listed("d", 1, "d1")], LANDING_FILE), 1)
+    assert tables.read_all_versions(spark, job.table_dir, BRONZE).count() == 3

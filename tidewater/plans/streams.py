@@ -9,7 +9,7 @@ from tidewater.operators import envelope as env
 from tidewater.operators.metrics import customer_metrics
 from tidewater.operators.quality import QualityGateError
 from tidewater.plans.tables import load
-from tidewater.schemas import BRONZE, LANDING_FILE, SILVER
+from tidewater.schemas import BRONZE, ENVELOPE_OF_FILE, LANDING_FILE, SILVER
 from tidewater.session import work_folder
 from tidewater.sources import tables
 from tidewater.streaming import bronze, silver, stateful
@@ -35,18 +35,17 @@ def _await(query) -> None:
 def ingest_json_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing files as envelopes, each path once in its earliest version."""
     work = work_folder(spark, "envelopes")
-    files = bronze.first_arrivals(landing_listing_stream(spark, tables_dir))
-    envelopes = env.parse_envelopes(files)
-    _await(bronze.start_bronze_append(envelopes, f"{work}/table", f"{work}/checkpoint", available_now=True))
-    return spark.read.parquet(f"{work}/table")
+    job = bronze.ListingIngest(f"{work}/table", env.parse_envelopes)
+    _await(bronze.start_listing_ingest(landing_listing_stream(spark, tables_dir), job, f"{work}/checkpoint", available_now=True))
+    return tables.read_all_versions(spark, job.table_dir, ENVELOPE_OF_FILE)
 
 
 def bronze_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing files to the append-only bronze table."""
     work = work_folder(spark, "bronze")
-    listing = landing_listing_stream(spark, tables_dir)
-    _await(bronze.start_bronze_ingest(listing, f"{work}/bronze", f"{work}/checkpoint", dedup_paths=True, available_now=True))
-    return spark.read.parquet(f"{work}/bronze")
+    job = bronze.ListingIngest(f"{work}/bronze")
+    _await(bronze.start_listing_ingest(landing_listing_stream(spark, tables_dir), job, f"{work}/checkpoint", available_now=True))
+    return tables.read_all_versions(spark, job.table_dir, BRONZE)
 
 
 def bronze_append(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,12 +130,11 @@ def landing_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole flow as chained streams: landing to bronze, then bronze to
     silver and gold in one merge stream, starting from empty tables."""
     work = work_folder(spark, "flow")
-    listing = landing_listing_stream(spark, tables_dir)
-    _await(bronze.start_bronze_ingest(listing, f"{work}/bronze", f"{work}/bronze_checkpoint", dedup_paths=True,
-                                      available_now=True))
+    ingest = bronze.ListingIngest(f"{work}/bronze")
+    _await(bronze.start_listing_ingest(landing_listing_stream(spark, tables_dir), ingest, f"{work}/bronze_checkpoint", available_now=True))
     job = silver.SilverMerge(silver_dir=f"{work}/silver", gold_dir=f"{work}/gold")
     job.prepare(spark, None)
-    changes = table_stream(spark, f"{work}/bronze", BRONZE)
+    changes = table_stream(spark, ingest.table_dir, BRONZE, recursive=True)
     _await(silver.start_silver_merge(changes, job, f"{work}/silver_checkpoint", available_now=True))
     return silver.read_gold(spark, job.gold_dir)
 

@@ -16,6 +16,10 @@ ENVELOPE = T.StructType(
     ]
 )
 
+ENVELOPE_OF_FILE = T.StructType(
+    [*ENVELOPE.fields, T.StructField("_source_file", T.StringType()), T.StructField("_source_modified", T.TimestampType())]
+)
+
 BRONZE = T.StructType(
     [
         T.StructField("sale_id", T.StringType()),

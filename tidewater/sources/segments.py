@@ -12,7 +12,7 @@ replayed batch finds the ones it has already written and skips them. Reading
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,18 +39,14 @@ def replace_rows(*keys: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
 class SegmentedTable:
     """``resolve`` turns base rows and segment rows (with their batch number in
     `_segment`) into the table's rows. ``cluster_by`` orders the files of a
-    folded base. With ``keep_bases`` set, a fold removes older bases and their
-    segments, but only those that this object has written; readers of an old
-    base must be done by then."""
+    folded base."""
 
     folder: str
     schema: T.StructType
     resolve: Callable[[DataFrame, DataFrame], DataFrame]
     cluster_by: str | None = None
     fold_every: int = 10
-    keep_bases: int | None = None
     target_file_bytes: int = 256 * 1024 * 1024
-    written: list[tuple[int, str]] = field(default_factory=list)
 
     def exists(self, spark: SparkSession) -> bool:
         return tables.has_table(spark, self.folder)
@@ -58,7 +54,7 @@ class SegmentedTable:
     def create(self, rows: DataFrame) -> None:
         """Start the table from ``rows`` unless it exists."""
         if not self.exists(rows.sparkSession):
-            self._write(tables.conform(rows, self.schema), self.folder, 0)
+            tables.write_version(tables.conform(rows, self.schema), self.folder, 0)
 
     def segments_folder(self, base: int) -> str:
         return f"{self.folder.rstrip('/')}_segments/after={base:020d}"
@@ -91,7 +87,7 @@ class SegmentedTable:
         spark = rows.sparkSession
         base = tables.latest_version(spark, self.folder, below=version)
         segment = tables.conform(rows, self.schema).withColumn(SEGMENT, F.lit(version).cast("long"))
-        self._write(segment, self.segments_folder(base), version)
+        tables.write_version(segment, self.segments_folder(base), version)
         if base == 0 or len(self.segments(spark, base, version + 1)) >= self.fold_every:
             self._fold(spark, base, version)
 
@@ -102,18 +98,4 @@ class SegmentedTable:
             size += tables.folder_bytes(spark, self.segments_folder(base))
             files = max(1, math.ceil(size / self.target_file_bytes))
             rows = rows.repartitionByRange(files, self.cluster_by).sortWithinPartitions(self.cluster_by)
-        self._write(rows, self.folder, version)
-        if self.keep_bases:
-            self._remove_old(spark)
-
-    def _write(self, rows: DataFrame, folder: str, version: int) -> None:
-        if tables.write_version(rows, folder, version):
-            self.written.append((version, tables.version_folder(rows.sparkSession, folder, version)))
-
-    def _remove_old(self, spark: SparkSession) -> None:
-        # The base below the newest stays in any case: a replay of this batch reads it.
-        bases = sorted(tables.complete_versions(spark, self.folder))[-max(2, self.keep_bases):]
-        old = [(v, path) for v, path in self.written if v < bases[0]]
-        for _, path in old:
-            tables.remove_folder(spark, path)
-        self.written = [x for x in self.written if x not in old]
+        tables.write_version(rows, self.folder, version)

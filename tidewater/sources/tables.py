@@ -128,13 +128,6 @@ def bootstrap_table(spark: SparkSession, path: str, query: DataFrame) -> bool:
     return write_version(spark.createDataFrame([], query.schema), path, 0)
 
 
-def remove_folder(spark: SparkSession, folder: str) -> None:
-    """Delete a version's folder. Callers pass only folders that they wrote
-    themselves in this run."""
-    fs, jpath = _fs(spark, folder)
-    fs.delete(jpath, True)
-
-
 def folder_bytes(spark: SparkSession, folder: str) -> int:
     fs, jpath = _fs(spark, folder)
     return int(fs.getContentSummary(jpath).getLength()) if fs.exists(jpath) else 0

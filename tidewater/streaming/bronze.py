@@ -2,47 +2,52 @@
 envelope schema, flattened, typed, stamped with the ingest batch time and
 appended to bronze with Spark's exactly-once file sink."""
 
-from collections.abc import Iterator
+from collections.abc import Callable
+from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import functions as F
 
-from tidewater.operators.envelope import parse_envelopes, to_bronze
-from tidewater.schemas import LANDING_FILE
+from tidewater.operators.envelope import first_versions, parse_envelopes, to_bronze
+from tidewater.sources import tables
 from tidewater.streaming.sources import start
 
 
-def first_arrivals(listing: DataFrame) -> DataFrame:
-    """For a listing stream that may repeat a path (re-listings, later
-    overwrites): the earliest-modified version of each path in the first
-    batch that holds it; later arrivals of a seen path are dropped. The
-    per-path flag lives in the checkpoint's state store."""
+def bronze_rows(files: DataFrame) -> DataFrame:
+    """Bronze change rows from landing files (batch or stream)."""
+    return to_bronze(parse_envelopes(files))
+
+
+@dataclass
+class ListingIngest:
+    """foreachBatch handler for a listing that may repeat a path, because files
+    are listed again or overwritten later. Of each path it takes the
+    earliest-modified version in the first batch that holds it. Paths taken
+    before are found in the table itself, whose `_source_file` column is all that
+    is read of it.
+
+    Every batch is one complete version of an append table (read them together
+    with `tables.read_all_versions`), so a replayed batch is not written twice."""
 
-    # Defined here so that it ships to executors by value.
-    def _first_version(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
+    table_dir: str
+    rows: Callable[[DataFrame], DataFrame] = bronze_rows
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark, version = batch.sparkSession, batch_id + 1
+        if batch.isEmpty():
             return
-        chunks = list(pdfs)
-        pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
-        if len(pdf) > 1:
-            pdf = pdf.sort_values(["modified", "size", "content"], kind="stable").head(1)
-        state.update((True,))
-        yield pdf
-
-    return listing.groupBy("path").applyInPandasWithState(
-        _first_version,
-        outputStructType=LANDING_FILE,
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+        files = first_versions(batch)
+        before = [path for v, path in tables.complete_versions(spark, self.table_dir).items() if v < version]
+        if before:
+            taken = spark.read.parquet(*before).select("_source_file")
+            files = files.join(taken, F.col("path") == F.col("_source_file"), "left_anti")
+        tables.write_version(self.rows(files), self.table_dir, version)
 
 
-def bronze_rows(listing: DataFrame, dedup_paths: bool = False) -> DataFrame:
-    """Bronze change rows from a landing listing (batch or stream)."""
-    files = first_arrivals(listing) if dedup_paths else listing
-    return to_bronze(parse_envelopes(files))
+def start_listing_ingest(listing: DataFrame, job: ListingIngest, checkpoint: str, trigger_seconds: int = 10,
+                         available_now: bool = False):
+    """Run ``job`` on every micro-batch of a landing listing."""
+    return start(listing.writeStream.foreachBatch(job).option("checkpointLocation", checkpoint), trigger_seconds, available_now)
 
 
 def start_bronze_append(rows: DataFrame, bronze_dir: str, checkpoint: str, trigger_seconds: int = 10,
@@ -59,7 +64,7 @@ def start_bronze_append(rows: DataFrame, bronze_dir: str, checkpoint: str, trigg
     return start(writer, trigger_seconds, available_now)
 
 
-def start_bronze_ingest(listing: DataFrame, bronze_dir: str, checkpoint: str, dedup_paths: bool = False,
-                        trigger_seconds: int = 10, available_now: bool = False):
-    """Landing listing stream to the bronze table."""
-    return start_bronze_append(bronze_rows(listing, dedup_paths), bronze_dir, checkpoint, trigger_seconds, available_now)
+def start_bronze_ingest(listing: DataFrame, bronze_dir: str, checkpoint: str, trigger_seconds: int = 10,
+                        available_now: bool = False):
+    """Landing files that a stream delivers once each to the bronze table."""
+    return start_bronze_append(bronze_rows(listing), bronze_dir, checkpoint, trigger_seconds, available_now)

@@ -93,7 +93,7 @@ class SilverMerge:
     ``dedup="first_per_op"`` applies the first-per-op rule: only the
     first change (in source order) of each (key, op) pair is ever kept; the
     kept changes are stored beside silver so the rule holds across batches
-    and restarts. ``fold_every`` and ``keep_bases`` are those of the tables."""
+    and restarts. ``fold_every`` is that of the tables."""
 
     silver_dir: str
     gold_dir: str | None = None
@@ -103,11 +103,10 @@ class SilverMerge:
     gate: bool = False
     gate_report_dir: str | None = None
     fold_every: int = 10
-    keep_bases: int | None = None
 
     @property
     def _options(self) -> dict:
-        return {"fold_every": self.fold_every, "keep_bases": self.keep_bases}
+        return {"fold_every": self.fold_every}
 
     @cached_property
     def silver(self) -> SegmentedTable:
