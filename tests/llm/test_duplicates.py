@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tidewater.llm import line_dedup, near_duplicates, substring_dedup, vector_dedup
 
@@ -84,6 +85,14 @@ def test_line_dedup(docs, texts, repeated, no_docs):
     assert line_dedup.without_repeated_lines(no_docs).count() == 0
 
 
+def test_probe_groups_are_bounded_however_few_lines_are_shared(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "GROUP_PROBES", 1000)
+    found = spark.range(40_000).selectExpr("id as doc", "if(id % 2 = 0, -1, id) as line")
+    shard = F.lit(0).cast("long")
+    groups = line_dedup.dealt_probes(found, shard, line_dedup.shard_groups(found, shard)).groupBy("shard", "group").count().collect()
+    assert len(groups) == 41 and max(r["count"] for r in groups) < 1300
+
+
 def test_perfect_hash_is_minimal_and_knows_all_keys():
     keys = np.random.default_rng(2).integers(0, 1 << 63, 5000).astype(np.uint64)
     assert sorted(line_dedup.PerfectHash.build(keys).index(keys)) == list(range(5000))

@@ -10,7 +10,7 @@ they are not the first to hold.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.bytetext import IS_SPACE, TO_LOWER, Lines, Texts, code_points, hash_spans, mix, text_batches
@@ -71,7 +71,7 @@ class PerfectHash:
         return out
 
 
-SHARDS_SQL = "shard long, groups long, sizes array<long>, bits binary, fingerprints binary, counts binary, first_docs binary"
+SHARDS_SQL = "shard long, sizes array<long>, bits binary, fingerprints binary, counts binary, first_docs binary"
 
 
 def _build_shard(key, table):
@@ -79,9 +79,8 @@ def _build_shard(key, table):
     function = PerfectHash.build(keys)
     order = np.argsort(function.index(keys))
     column = lambda name, kind: table.column(name).to_numpy()[order].astype(kind).tobytes()
-    groups = int(table.column("n_docs").to_numpy().sum()) // GROUP_PROBES + 1
-    row = {"shard": key[0].as_py(), "groups": groups, "sizes": function.sizes, "bits": np.packbits(function.bits).tobytes(), "fingerprints": column("line", "<i8"), "counts": column("n_docs", "<i8"), "first_docs": column("first_doc", "<i8")}
-    return pa.Table.from_pylist([row], schema=pa.schema([("shard", pa.int64()), ("groups", pa.int64()), ("sizes", pa.list_(pa.int64())), ("bits", pa.binary()), ("fingerprints", pa.binary()), ("counts", pa.binary()), ("first_docs", pa.binary())]))
+    row = {"shard": key[0].as_py(), "sizes": function.sizes, "bits": np.packbits(function.bits).tobytes(), "fingerprints": column("line", "<i8"), "counts": column("n_docs", "<i8"), "first_docs": column("first_doc", "<i8")}
+    return pa.Table.from_pylist([row], schema=pa.schema([("shard", pa.int64()), ("sizes", pa.list_(pa.int64())), ("bits", pa.binary()), ("fingerprints", pa.binary()), ("counts", pa.binary()), ("first_docs", pa.binary())]))
 
 
 def _probe(key, probes, arrays):
@@ -97,6 +96,18 @@ def _probe(key, probes, arrays):
     return probes.select(["doc", "line"]).filter(pa.array(later))
 
 
+def shard_groups(found: DataFrame, shard: Column) -> DataFrame:
+    """Into how many groups each shard's probes are dealt (of, groups), so that a
+    group has about GROUP_PROBES, whether their lines are shared or not."""
+    return found.groupBy(shard.alias("of")).agg((F.floor(F.count("*") / GROUP_PROBES) + 1).alias("groups"))
+
+
+def dealt_probes(found: DataFrame, shard: Column, groups: DataFrame) -> DataFrame:
+    """The lines of all documents with their shard and group."""
+    probes = found.withColumn("shard", shard).join(groups, F.col("shard") == F.col("of"))
+    return probes.select("shard", F.pmod(F.xxhash64("doc"), "groups").alias("group"), "doc", "line")
+
+
 def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """For each document (`doc`, its id) the hashes of the lines that it
     shares with a document of smaller id, as the array `drop`."""
@@ -112,10 +123,10 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     shards = shared.count() // SHARD_LINES + 1
     shard = F.pmod(F.xxhash64("line"), F.lit(shards))
     arrays = stored(shared.groupBy(shard.alias("shard")).applyInArrow(_build_shard, SHARDS_SQL), "line-index")
-    # A line held by very many documents spreads its probes over several groups; each gets the shard's arrays.
-    groups = arrays.select(F.col("shard").alias("of"), "groups")
-    probes = found.withColumn("shard", shard).join(groups, F.col("shard") == F.col("of")).select("shard", F.pmod(F.xxhash64("doc"), "groups").alias("group"), "doc", "line")
-    copies = arrays.withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1)))
+    groups = shard_groups(found, shard)
+    probes = dealt_probes(found, shard, groups)
+    # Every group of probes gets the arrays of its shard.
+    copies = arrays.join(groups, F.col("shard") == F.col("of")).withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1))).drop("of", "groups")
     drop = probes.groupBy("shard", "group").cogroup(copies.groupBy("shard", "group")).applyInArrow(_probe, "doc long, line long")
     return drop.groupBy("doc").agg(F.collect_list("line").alias("drop"))
 
