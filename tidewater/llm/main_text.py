@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 WINDOW = 3
 LINE_CHARS = 80  # a stretch away from the densest one needs so much text in a window
 
-TAG = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.DOTALL)
+TAG = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>", re.DOTALL)
 MARKS = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 RAW = {"script", "style", "title", "textarea", "noscript", "template", "iframe"}
 ASIDE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "svg", "head"}
