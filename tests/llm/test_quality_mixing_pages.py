@@ -1,4 +1,5 @@
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -114,6 +115,19 @@ def test_every_page_gives_a_row(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_tags_without_an_end_take_linear_time():
+    start = time.monotonic()
+    main_text("<p>text</p><" + "a" * 1_000_000)
+    assert time.monotonic() - start < 5
+
+
+def test_pipeline_keeps_the_first_of_equal_lines_and_no_empty_documents(spark, no_docs):
+    rows = [(1, "a line of some length\nfirst"), (2, "a line of some length"), (3, "A line of some length \nthird"), (4, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {r["doc_id"]: r["text"] for r in dict(corpus_pipeline.STAGES)["lines"](spark, docs, "").collect()}
+    assert kept == {1: "a line of some length\nfirst", 3: "third"}
+
+
 def test_pipeline_stages(spark, docs, repeated, no_docs):
     assert tokenizer_path()
     for start in (docs, repeated, no_docs):

@@ -5,6 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from tidewater.llm import packing, section_tokens, token_store
 from tidewater.llm.bytetext import Texts
@@ -17,13 +18,14 @@ def encoder():
 
 
 @pytest.fixture(scope="module")
-def plain(encoder):
-    return lambda text: encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
+def plain():
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
 def test_pieces_encode_like_whole_texts(encoder, plain):
     rng = random.Random(3)
-    texts = [None, "", "  ", "a   b\n\n c  ", "<|endoftext|> x", "x　 　y"]
+    texts = [None, "", "  ", "a   b\n\n c  ", "<|endoftext|> x", "a  <|endoftext|>  b<|endoftext|>", "x　 　y"]
     texts += ["".join(rng.choice("ab \n\té  '1.日 \x1c\x85") for _ in range(rng.randrange(40))) for _ in range(1500)]
     for _ in range(2):  # the second time from memory
         ids, offsets = encoder.encode(Texts(pa.array(texts)))
