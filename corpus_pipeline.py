@@ -7,6 +7,7 @@ documents with the columns they came with.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.llm.line_dedup import without_repeated_lines
 from tidewater.llm.near_duplicates import without_near_duplicates
@@ -23,8 +24,9 @@ def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop lines that an earlier document holds."""
-    return without_repeated_lines(docs)
+    """Drop lines that an earlier document holds, and documents left without
+    words."""
+    return without_repeated_lines(docs).where(F.col("text").rlike(r"[^ \t\n\x0B\f\r]"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,8 +41,9 @@ def mixing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Tokenize the documents and pack them into sequences, one row for each
-    piece with its token ids."""
-    return pack(docs, tokenizer_path())
+    piece with its token ids. Repeats of a document come one after the other, so
+    rows are dealt out in turn first: no sequence holds a text several times."""
+    return pack(docs.repartition(int(spark.conf.get("spark.sql.shuffle.partitions"))), tokenizer_path())
 
 
 STAGES = [("quality", quality), ("lines", lines), ("near_duplicates", near_duplicates), ("mixing", mixing), ("packing", packing)]
