@@ -99,3 +99,13 @@ class SegmentedTable:
             files = max(1, math.ceil(size / self.target_file_bytes))
             rows = rows.repartitionByRange(files, self.cluster_by).sortWithinPartitions(self.cluster_by)
         tables.write_version(rows, self.folder, version)
+
+    def segment_bytes(self, spark: SparkSession, version: int) -> int:
+        """Bytes of the segment that batch ``version`` appended."""
+        base = tables.latest_version(spark, self.folder, below=version)
+        return tables.folder_bytes(spark, self.segments(spark, base)[version])
+
+    def fold_bytes(self, spark: SparkSession, version: int) -> int:
+        """Bytes of the base that batch ``version`` folded, 0 if it did not."""
+        folder = tables.version_folder(spark, self.folder, version)
+        return tables.folder_bytes(spark, folder) if folder else 0

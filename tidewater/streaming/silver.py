@@ -39,6 +39,17 @@ BATCH_LOG = T.StructType(
 )
 
 
+TRAFFIC = T.StructType(
+    [
+        T.StructField("batch", T.LongType()),
+        T.StructField("change_rows", T.LongType()),
+        T.StructField("change_bytes", T.LongType()),
+        T.StructField("segment_bytes", T.LongType()),
+        T.StructField("fold_bytes", T.LongType()),
+    ]
+)
+
+
 def _components_schema(group: str, group_type: T.DataType) -> T.StructType:
     kinds = {"revenue_exact": T.DecimalType(38, 10), "revenue_inexact": T.DoubleType()}
     fields = [T.StructField(group, group_type), T.StructField("_aggregated_at", T.TimestampType())]
@@ -85,6 +96,14 @@ def read_daily(spark: SparkSession, daily_dir: str) -> DataFrame:
     return mt.finalize_metrics(daily_table(daily_dir).read(spark), ["sale_date"])
 
 
+def read_traffic(spark: SparkSession, traffic_dir: str) -> DataFrame:
+    """For each micro-batch the size of its changes as JSON text, the bytes of the
+    segment and of the folded base that it wrote to silver (0 without a fold), and
+    how many bytes it wrote for each byte of changes."""
+    written = F.col("segment_bytes") + F.col("fold_bytes")
+    return tables.read_all_versions(spark, traffic_dir, TRAFFIC).withColumn("amplification", written / F.col("change_bytes"))
+
+
 @dataclass
 class SilverMerge:
     """foreachBatch handler merging change batches into silver and keeping
@@ -93,12 +112,16 @@ class SilverMerge:
     ``dedup="first_per_op"`` applies the first-per-op rule: only the
     first change (in source order) of each (key, op) pair is ever kept; the
     kept changes are stored beside silver so the rule holds across batches
-    and restarts. ``fold_every`` is that of the tables."""
+    and restarts. ``fold_every`` is that of the tables.
+
+    ``log_dir`` gets a row for each ingest batch, ``traffic_dir`` one for each
+    micro-batch with what it read and wrote (see `read_traffic`)."""
 
     silver_dir: str
     gold_dir: str | None = None
     daily_dir: str | None = None
     log_dir: str | None = None
+    traffic_dir: str | None = None
     dedup: str = "latest"
     gate: bool = False
     gate_report_dir: str | None = None
@@ -193,10 +216,19 @@ class SilverMerge:
                 table.append(changed.withColumn("_aggregated_at", F.current_timestamp()), version)
             if self.log_dir:
                 self._log(spark, batch, version)
+            if self.traffic_dir:
+                self._note_traffic(spark, batch, version)
         finally:
             winners.unpersist()
             before.unpersist()
 
+    def _note_traffic(self, spark: SparkSession, batch: DataFrame, version: int) -> None:
+        as_text = F.octet_length(F.to_json(F.struct(*batch.columns))).cast("long")
+        sizes = {"segment_bytes": self.silver.segment_bytes(spark, version), "fold_bytes": self.silver.fold_bytes(spark, version)}
+        read = batch.agg(F.count("*").alias("change_rows"), F.coalesce(F.sum(as_text), F.lit(0)).alias("change_bytes"))
+        row = read.select(F.lit(version).alias("batch"), "*", *[F.lit(n).alias(c) for c, n in sizes.items()])
+        tables.write_version(tables.conform(row, TRAFFIC), self.traffic_dir, version)
+
     def _log(self, spark: SparkSession, batch: DataFrame, version: int) -> None:
         logged = 0
         if tables.latest_version(spark, self.log_dir, below=version) is not None:
