@@ -40,6 +40,8 @@ CASES = [
     (batch.sale_history, batch_sql.SALE_HISTORY, None),
     (batch.daily_sales_restated, batch_sql.RESTATED_DAILY_SALES, None),
     (batch.silver_clean_load, batch_sql.CLEAN_SILVER, SILVER9),
+    (batch.silver_repair, batch_sql.SILVER_REPAIRS, None),
+    (batch.customer_cohorts, batch_sql.CUSTOMER_COHORTS, None),
     (batch.orphan_changes, batch_sql.ORPHAN_CHANGES, None),
     (batch.ingest_lag, batch_sql.INGEST_LAG, None),
     (batch.approx_orders, batch_sql.APPROX_ORDERS_EXACT, ["customer_id", "total_orders"]),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import is_upsert, is_valid_change
 from tidewater.operators.changes import latest_changes, valid_changes
+from tidewater.operators.envelope import first_versions, flatten, parse_envelopes
 from tidewater.operators.merge import cdc_merge, keyed_upsert, merge_parts
 from tidewater.operators.metrics import customer_metrics
 
@@ -242,3 +243,26 @@ def ingest_lag(log: DataFrame) -> DataFrame:
         (F.avg(lag) / 1e6).alias("avg_lag_seconds"),
         (F.max(lag) / 1e6).alias("max_lag_seconds"),
     )
+
+
+def file_outcomes(files: DataFrame) -> DataFrame:
+    """What became of each version of each landing file in silver:
+
+    - ignored: the path was read before, in an earlier version;
+    - unparsed: the text is not one JSON object;
+    - rejected: it names no sale or no known op;
+    - superseded: a later change of the sale, in the file ``decided_by``, decides;
+    - deleted or current: this is the sale's last change."""
+    read = flatten(parse_envelopes(first_versions(files), flag_unparsed=True)).select(
+        F.col("_source_file").alias("path"), F.col("_source_modified").alias("modified"), "sale_id", "cdc_op", "unparsed"
+    )
+    last = valid_changes(read).groupBy("sale_id").agg(F.max(F.struct("modified", "path")).alias("_last"))
+    versions = files.select("path", "modified").distinct()
+    traced = versions.join(read.join(last, "sale_id", "left"), ["path", "modified"], "left")
+    superseded = F.col("_last.path") != F.col("path")
+    outcome = (
+        F.when(F.col("unparsed").isNull(), "ignored").when(F.col("unparsed"), "unparsed").when(~is_valid_change(), "rejected")
+        .when(superseded, "superseded").when(F.col("cdc_op") == "d", "deleted").otherwise("current")
+    )
+    decided_by = F.when(F.col("outcome") == "superseded", F.col("_last.path"))
+    return traced.withColumn("outcome", outcome).select("path", "modified", "sale_id", "outcome", decided_by.alias("decided_by"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import changes as ch
+from tidewater.operators import cohorts
 from tidewater.operators import envelope as env
 from tidewater.operators import history as hs
 from tidewater.operators import inspections as ins
@@ -101,6 +102,15 @@ def silver_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_silver(spark, silver_dir)
 
 
+def silver_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The changes that put a silver table right in which only the first change
+    of each sale and op was applied. They are merged into it as a new version."""
+    work = work_folder(spark, "repair")
+    log = _log(spark, tables_dir)
+    silver_table(f"{work}/silver").create(mg.apply_changes(mg.to_stored(_snapshot(spark, tables_dir)), ch.first_per_op_changes(log)))
+    return flows.repair_silver(log, f"{work}/silver", f"{work}/repairs").select(*IMAGE)
+
+
 def cdc_merge_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mg.merge_parts(_snapshot(spark, tables_dir), _log(spark, tables_dir))["update"]
 
@@ -146,6 +156,10 @@ def daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mt.daily_metrics(merged_silver(spark, tables_dir))
 
 
+def customer_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohorts.customer_cohorts(merged_silver(spark, tables_dir))
+
+
 def grouped_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mt.grouped_sums(_log(spark, tables_dir), ["customer_id"], ["quantity", "price"])
 
@@ -223,6 +237,10 @@ def unparsed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flows.set_aside(found, f"{work_folder(spark, 'unparsed')}/files")
 
 
+def landing_file_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ins.file_outcomes(_files(spark, tables_dir))
+
+
 def landing_field_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return env.field_report(env.first_versions(_files(spark, tables_dir)))
 

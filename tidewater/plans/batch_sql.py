@@ -288,3 +288,61 @@ def quality_report_sql(table: str) -> str:
 BRONZE_QUALITY_REPORT = quality_report_sql("change_log")
 
 SNAPSHOT_QUALITY_REPORT = quality_report_sql("sale_snapshot")
+
+CHANGES_WITH_REACH = """
+    SELECT c.*, b.newest_before FROM change_log c JOIN (
+        SELECT _ingested_at, max(max(_source_modified)) OVER (
+            ORDER BY _ingested_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_before
+        FROM change_log GROUP BY _ingested_at) b ON b._ingested_at = c._ingested_at
+"""
+
+LATE_CHANGES = f"""
+    SELECT * EXCLUDE (newest_before) FROM ({CHANGES_WITH_REACH})
+    WHERE _source_modified < newest_before - INTERVAL 1 DAY
+"""
+
+CHANGES_ON_TIME = f"""
+    SELECT * EXCLUDE (newest_before) FROM ({CHANGES_WITH_REACH})
+    WHERE sale_id IS NOT NULL AND cdc_op IN ('c', 'u', 'd')
+      AND (newest_before IS NULL OR _source_modified >= newest_before - INTERVAL 1 DAY)
+"""
+
+SILVER_WITHOUT_LATE_CHANGES = MERGED_SILVER.replace(VALID_CHANGES, CHANGES_ON_TIME)
+
+SILVER_REPAIRS = f"""
+    WITH first_per_op AS (
+        SELECT *, row_number() OVER (PARTITION BY sale_id, cdc_op ORDER BY _source_modified, _source_file, _ingested_at) AS nr
+        FROM ({VALID_CHANGES})),
+    applied AS (
+        SELECT *, row_number() OVER (PARTITION BY sale_id ORDER BY _source_modified DESC, _source_file DESC, _ingested_at) AS back
+        FROM first_per_op WHERE nr = 1),
+    kept AS (SELECT * FROM applied WHERE back = 1 AND cdc_op <> 'd'),
+    wanted AS (SELECT * FROM ({LATEST_CHANGES}) WHERE cdc_op <> 'd')
+    SELECT coalesce(w.sale_id, k.sale_id) AS sale_id,
+           CASE WHEN w.sale_id IS NULL THEN k.customer_id ELSE w.customer_id END AS customer_id,
+           CASE WHEN w.sale_id IS NULL THEN k.product_id ELSE w.product_id END AS product_id,
+           CASE WHEN w.sale_id IS NULL THEN k.event_ts ELSE w.event_ts END AS event_ts,
+           CASE WHEN w.sale_id IS NULL THEN k.quantity ELSE w.quantity END AS quantity,
+           CASE WHEN w.sale_id IS NULL THEN k.price ELSE w.price END AS price,
+           CASE WHEN w.sale_id IS NULL THEN 'd' WHEN k.sale_id IS NULL THEN 'c' ELSE 'u' END AS cdc_op
+    FROM wanted w FULL JOIN kept k ON k.sale_id = w.sale_id
+    WHERE w.sale_id IS NULL OR k.sale_id IS NULL
+       OR w.customer_id IS DISTINCT FROM k.customer_id OR w.product_id IS DISTINCT FROM k.product_id
+       OR w.event_ts IS DISTINCT FROM k.event_ts OR w.quantity IS DISTINCT FROM k.quantity OR w.price IS DISTINCT FROM k.price
+"""
+
+CUSTOMER_COHORTS = f"""
+    WITH bought AS (
+        SELECT *, date_trunc('month', {SALE_DAY}) AS bought_month FROM ({MERGED_SILVER})
+        WHERE sale_id IS NOT NULL AND customer_id IS NOT NULL AND {SALE_DAY} <> DATE '1970-01-01'),
+    members AS (SELECT customer_id, min(bought_month) AS cohort_month FROM bought GROUP BY customer_id),
+    sizes AS (SELECT cohort_month, count(*) AS cohort_customers FROM members GROUP BY cohort_month)
+    SELECT CAST(cohort_month AS DATE) AS cohort_month, datediff('month', cohort_month, bought_month) AS month_no,
+           any_value(cohort_customers) AS cohort_customers,
+           count(DISTINCT customer_id) AS active_customers, count(DISTINCT sale_id) AS total_orders,
+           CASE WHEN bool_or(quantity IS NOT NULL AND isnan(price)) THEN 'NaN'::DOUBLE
+                ELSE CAST(sum(CAST(quantity AS DECIMAL(38, 0)) * TRY_CAST(price AS DECIMAL(38, 10)))
+                          FILTER (WHERE NOT isnan(price)) AS DOUBLE) END AS total_revenue
+    FROM bought JOIN members USING (customer_id) JOIN sizes USING (cohort_month)
+    GROUP BY cohort_month, bought_month
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidewater.operators import merge as mg
 from tidewater.operators.changes import reject_invalid
 from tidewater.operators.quality import STANDARD_SUITE, enforce_gate, failed_checks, quality_report
+from tidewater.operators.repair import repair_changes
 from tidewater.schemas import SILVER_STORED
 from tidewater.sources import tables
 from tidewater.streaming.silver import silver_table
@@ -57,6 +58,18 @@ def load_clean(changes: DataFrame, silver_dir: str, quarantine_dir: str) -> int:
     return merge_batch(checked.filter(F.size("failed_checks") == 0).drop("failed_checks"), silver_dir, gate=True)
 
 
+def repair_silver(log: DataFrame, silver_dir: str, repairs_dir: str) -> DataFrame:
+    """Find the sales that silver holds otherwise than their last change in the
+    log says, and write silver with them put right as its next version. The
+    changes made are written to their own table and returned. A second run finds
+    nothing."""
+    spark = log.sparkSession
+    stored = tables.read_table(spark, silver_dir, SILVER_STORED)
+    repairs = set_aside(repair_changes(mg.visible(stored), log), repairs_dir)
+    tables.write_version(mg.merge_winners(stored, repairs), silver_dir, tables.latest_version(spark, silver_dir) + 1)
+    return repairs
+
+
 def rebuild_silver(log: DataFrame, root: str) -> tuple[str, str]:
     """Build silver anew from the whole change log and give it a new stream
     checkpoint. Returns both folders.

@@ -39,12 +39,13 @@ def replace_rows(*keys: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
 class SegmentedTable:
     """``resolve`` turns base rows and segment rows (with their batch number in
     `_segment`) into the table's rows. ``cluster_by`` orders the files of a
-    folded base."""
+    folded base; ``on_fold`` drops from its rows what no later batch needs."""
 
     folder: str
     schema: T.StructType
     resolve: Callable[[DataFrame, DataFrame], DataFrame]
     cluster_by: str | None = None
+    on_fold: Callable[[DataFrame], DataFrame] | None = None
     fold_every: int = 10
     target_file_bytes: int = 256 * 1024 * 1024
 
@@ -93,6 +94,8 @@ class SegmentedTable:
 
     def _fold(self, spark: SparkSession, base: int, version: int) -> None:
         rows = tables.conform(self._rows(spark, base, version + 1), self.schema)
+        if self.on_fold:
+            rows = self.on_fold(rows)
         if self.cluster_by:
             size = tables.folder_bytes(spark, tables.version_folder(spark, self.folder, base))
             size += tables.folder_bytes(spark, self.segments_folder(base))
