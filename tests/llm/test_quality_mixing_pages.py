@@ -2,8 +2,6 @@ import re
 import time
 from collections import Counter
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -60,19 +58,35 @@ def test_long_documents_do_not_carry_a_source_off_its_target(spark):
     assert all(abs(r["taken"] / r["target"] - 1) < 0.01 for r in by_source.collect())
 
 
-def test_large_documents_are_drawn_with_the_fraction_as_probability():
-    random, chosen = np.random.default_rng(1), np.zeros(4)
-    for _ in range(4000):
-        rows = pd.DataFrame({"source_rank": 1, "source_size": 1000, "fraction": 0.4, "draw": [1, 2, 3, 4], "size": [120, 60, 60, 20], "uniform": random.random(4)})
-        chosen += np.isin([1, 2, 3, 4], source_mixing.draw_large(rows)["drawn"][0])
-    assert np.abs(chosen / 4000 - 0.4).max() < 0.04
+def test_each_seed_draws_with_the_fraction_as_probability(spark):
+    seeds = spark.range(8).select(F.col("id").cast("int").alias("seed"))
+    drawn = spark.range(4000).join(seeds).select("seed", source_mixing._gets_further_copy(F.col("id"), F.col("seed"), F.lit(0.4)).cast("int").alias("taken"))
+    parts = [r["part"] for r in drawn.groupBy("seed").agg(F.avg("taken").alias("part")).collect()]
+    assert len(set(parts)) > 1 and all(abs(part - 0.4) < 0.04 for part in parts)
+
+
+def test_the_seed_nearest_to_the_target_is_used(spark):
+    sizes = spark.createDataFrame([(None, n, n * 7) for n in (500, 90, 60, 31, 20, 3)] + [("a", 5, 1)], "source string, size long, draw long")
+    targets = spark.createDataFrame([(None, 2, 1000.0, 1, 0.42), ("a", 1, 5.0, 1, 0.0)], "of string, source_rank long, target double, copies long, fraction double")
+    best = {r["source_rank"]: r["seed"] for r in source_mixing.best_seeds(sizes, targets, seeds=8).collect()}
+    off = {}
+    for seed in range(1, 9):
+        further = source_mixing._gets_further_copy(F.col("draw"), F.lit(seed), F.lit(0.42))
+        taken = sizes.where("source IS NULL").select(F.sum(F.col("size") * (1 + further.cast("int")))).first()[0]
+        off[seed] = abs(taken - 1000.0)
+    assert best == {1: 1, 2: min(off, key=lambda seed: (off[seed], seed))}
+
+
+def test_every_source_of_a_small_corpus_comes_near_its_target(spark, mid_dir):
+    by_target = source_mixing.document_mix(spark, mid_dir).groupBy("source_size", "target").agg(F.sum("taken").alias("taken"))
+    assert all(abs(r["taken"] / r["target"] - 1) < 0.03 for r in by_target.collect())
 
 
 def test_mix_comes_near_its_targets_and_repeats_itself(spark, docs, repeated, no_docs):
     many = spark.range(6000).select(F.col("id").alias("doc_id"), F.concat(F.lit("s"), (F.col("id") % 7).cast("string")).alias("source"), F.repeat(F.lit("word "), (F.col("id") % 50).cast("int")).alias("text"))
     taken = source_mixing.mix(many).groupBy("row.source").agg(F.sum(F.col("copies") * F.col("size")).alias("taken"), F.first("target").alias("target"), F.max("copies").alias("most"))
     for r in taken.collect():
-        assert abs(r["taken"] / r["target"] - 1) < 0.12 and r["most"] <= 3
+        assert abs(r["taken"] / r["target"] - 1) < 0.03 and r["most"] <= 3
     once = source_mixing.mixed_documents(docs)
     assert once.columns == docs.columns
     count = lambda df: Counter(r["doc_id"] for r in df.collect())

@@ -3,17 +3,14 @@ whole documents.
 
 Each source gets a target size in words. Its documents are repeated at one
 rate, the target over the source's size: floor(rate) copies of each, and one
-more with the rate's fraction as probability, drawn from a hash of the
+more with the rate's fraction as probability, drawn from a seeded hash of the
 document, so that a rerun takes the same copies.
 
-Drawn each alone, a few long documents could carry a source far from its
-target. So a source's large documents are drawn first, the largest before the
-others, each with the probability that is then left: the words still wanted
-over the words still to be drawn. The small documents follow with what is left
-after that. Over all draws, each document's probability stays the fraction.
+By chance a few long documents can carry a source far from its target. So the
+draw is tried with several seeds at once, which only takes sums of sizes, and
+each source uses the seed whose draw comes nearest to its target.
 """
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +18,7 @@ from tidewater.llm.tables import stored
 
 CYCLE = 3  # sources weigh 1, 2, 3, 1, 2, 3, ... in the order of their names
 MOST_COPIES = 3
-LARGE = 2_000  # a document is large from this part of its source's words on, so a source has at most so many
+SEEDS = 256  # draws tried for each source
 
 
 def word_count(text: Column) -> Column:
@@ -56,26 +53,20 @@ def source_targets(sizes: DataFrame, cycle: int = CYCLE, most_copies: int = MOST
     return weighed.withColumn("rank_by_room", F.row_number().over(by_room)).withColumn("shared_level", level).select("source", F.col("rank").cast("long").alias("source_rank"), "source_size", target.alias("target"))
 
 
-def _uniform(draw: Column) -> Column:
-    """A number from 0 up to 1 out of a hash."""
-    return F.shiftrightunsigned(draw, 11) / F.lit(float(1 << 53))
+def _gets_further_copy(draw: Column, seed: Column, fraction: Column) -> Column:
+    """Whether a document gets the copy of the rate's fraction: a number from 0
+    up to 1 out of its hash and the seed, compared with the fraction."""
+    return F.shiftrightunsigned(F.xxhash64(draw, seed), 11) / F.lit(float(1 << 53)) < fraction
 
 
-def draw_large(rows: pd.DataFrame) -> pd.DataFrame:
-    """One row for the large documents of one source: `drawn`, the `draw` of
-    each that gets the further copy, and `rest`, the fraction left for the
-    small documents."""
-    rows = rows.sort_values(["size", "draw"], ascending=False)
-    left = int(rows["source_size"].iloc[0])
-    wanted = left * float(rows["fraction"].iloc[0])
-    drawn = []
-    for draw, size, uniform in zip(rows["draw"].tolist(), rows["size"].tolist(), rows["uniform"].tolist()):
-        if uniform * left < wanted:
-            drawn.append(draw)
-            wanted -= size
-        left -= size
-    rest = min(max(wanted / left, 0.0), 1.0) if left > 0 else 0.0
-    return pd.DataFrame({"rank": [int(rows["source_rank"].iloc[0])], "drawn": [drawn], "rest": [rest]})
+def best_seeds(sizes: DataFrame, targets: DataFrame, seeds: int = SEEDS) -> DataFrame:
+    """For each source (`source_rank`) the `seed` whose draw brings its words
+    nearest to the target; of equals the smallest. Sizes are summed where they
+    lie, so a large source sends one row for each seed and partition."""
+    trials = sizes.join(targets, F.col("source").eqNullSafe(F.col("of"))).withColumn("seed", F.explode(F.sequence(F.lit(1), F.lit(seeds))))
+    further = F.when(_gets_further_copy(F.col("draw"), F.col("seed"), F.col("fraction")), F.col("size")).otherwise(0)
+    drawn = trials.groupBy("source_rank", "seed").agg(F.sum(F.col("copies") * F.col("size") + further).alias("taken"), F.first("target").alias("target"))
+    return drawn.groupBy("source_rank").agg(F.min(F.struct(F.abs(F.col("taken") - F.col("target")).alias("off"), "seed"))["seed"].alias("seed"))
 
 
 def mix(docs: DataFrame, cycle: int = CYCLE, most_copies: int = MOST_COPIES) -> DataFrame:
@@ -89,12 +80,9 @@ def mix(docs: DataFrame, cycle: int = CYCLE, most_copies: int = MOST_COPIES) ->
     targets = source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), cycle, most_copies)
     targets = stored(targets.withColumn("copies", F.floor(rate)).withColumn("fraction", rate - F.floor(rate)).withColumnRenamed("source", "of"), "source-targets")
 
-    is_large = (F.col("size") > 0) & (F.col("size") * LARGE >= F.col("source_size"))
-    large = sizes.join(targets, F.col("source").eqNullSafe(F.col("of"))).where(is_large).groupBy("source_rank", "source_size", "fraction", "draw").agg(F.sum("size").alias("size"))
-    drawn = large.withColumn("uniform", _uniform(F.col("draw"))).groupBy("source_rank").applyInPandas(draw_large, "rank long, drawn array<long>, rest double")
     # One row for each source, so the texts stay where they are.
-    plans = stored(targets.join(drawn, F.col("source_rank") == F.col("rank"), "left"), "source-draws")
-    further = F.when(is_large, F.array_contains("drawn", F.col("draw"))).otherwise(_uniform(F.col("draw")) < F.coalesce("rest", "fraction"))
+    plans = stored(targets.join(best_seeds(sizes, targets), "source_rank"), "source-seeds")
+    further = _gets_further_copy(F.col("draw"), F.col("seed"), F.col("fraction"))
     joined = sized.join(plans, F.col("source").eqNullSafe(F.col("of")))
     return joined.select("row", "size", "source_size", "target", (F.col("copies") + further.cast("long")).alias("copies"))
 
