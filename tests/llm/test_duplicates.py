@@ -127,3 +127,13 @@ def test_near_vectors(spark):
     got = {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in vector_dedup.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
     assert got == {i: (n[i], root[i], root[i] == i) for i in root}
     assert vector_dedup.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_one_hash_at_many_places_of_a_text_is_spread_and_still_repeats():
+    hashes = np.array([7] * 9 + [8, 7, 9] + [7] * 2 + [5], dtype=np.uint64)
+    rows = np.array([0] * 11 + [1] * 3 + [2])
+    spread = substring_dedup._told_apart(hashes, rows).tolist()
+    often = Counter(spread)
+    assert max(often.values()) <= 2 + 2 and spread[-1] == 5 and spread[9] == 8
+    assert all((often[new] > 1) == (old == 7) for old, new in zip(hashes.tolist(), spread))
+    assert len(substring_dedup._told_apart(hashes[:0], rows[:0])) == 0

@@ -54,10 +54,26 @@ class Windows:
         return place[self.at] if len(self.at) else self.at, hashes
 
 
+def _told_apart(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The hashes of places in texts (`rows`), changed where a text holds one
+    hash at many places, as a text that repeats a word does.
+
+    Such places are known to repeat. So they are counted in twos and threes
+    under hashes of their own, not all in one task; the first two keep the hash,
+    for other texts to meet."""
+    order = np.lexsort((hashes, rows))
+    same = (np.diff(hashes[order]) == 0) & (np.diff(rows[order]) == 0)
+    sizes = np.diff(np.concatenate([[0], np.flatnonzero(~same) + 1, [len(order)]]))
+    group = np.minimum(ramps(sizes) // 2, np.maximum(np.repeat(sizes, sizes) - 2, 0) // 2)
+    changed = hashes.copy()
+    changed[order] += group.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)  # odd, so that no two groups meet
+    return changed
+
+
 def _repeated(found: DataFrame) -> DataFrame:
     """Places whose hash occurs at another place too, as one list for each
     document. No hash can hold more than a small part of the rows, since a
-    document has many windows."""
+    document has many windows and gives at most three of them one hash."""
     often = F.count("*").over(Window.partitionBy("hash"))
     return found.withColumn("often", often).where("often > 1").groupBy("doc_id", "text_hash").agg(F.collect_list("place").alias("places"))
 
@@ -78,7 +94,7 @@ PLACES_SQL = "doc_id long, text_hash long, place int, hash long"
 
 
 def _places(part: pa.RecordBatch, rows: np.ndarray, places: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
-    of = pa.array(rows)
+    of, hashes = pa.array(rows), _told_apart(hashes, rows)
     return pa.RecordBatch.from_arrays([part.column("doc_id").take(of), part.column("text_hash").take(of), pa.array(places.astype(np.int32)), pa.array(hashes.view(np.int64))], names=["doc_id", "text_hash", "place", "hash"])
 
 
