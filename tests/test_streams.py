@@ -38,6 +38,21 @@ def test_landing_to_gold_equals_batch_flow(spark, small_dir):
     assert rows_of_spark(streams.landing_to_gold(spark, small_dir), GOLD4) == rows_of_spark(want, GOLD4)
 
 
+def test_streams_read_tables_of_several_files(spark, small_dir, tmp_path):
+    for name in ("cdc_files", "change_log", "sale_snapshot"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert rows_of_spark(streams.landing_to_gold(spark, str(tmp_path)), GOLD4) == rows_of_spark(streams.landing_to_gold(spark, small_dir), GOLD4)
+    assert rows_of_spark(streams.silver_merge_stream(spark, str(tmp_path)), SILVER9) == rows_of_spark(
+        batch.cdc_merge(spark, small_dir), SILVER9)
+
+
+def test_an_empty_landing_folder_gives_empty_gold(spark, tmp_path):
+    from tidewater.schemas import LANDING_FILE
+
+    spark.createDataFrame([], LANDING_FILE).write.parquet(str(tmp_path / "cdc_files.parquet"))
+    assert streams.landing_to_gold(spark, str(tmp_path)).count() == 0
+
+
 def test_restart_without_new_data_adds_no_version(spark, small_dir, tmp_path):
     job = silver.SilverMerge(silver_dir=str(tmp_path / "silver"), gold_dir=str(tmp_path / "gold"))
     job.prepare(spark, spark.read.parquet(f"{small_dir}/sale_snapshot.parquet"))

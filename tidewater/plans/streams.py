@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewater.operators import envelope as env
 from tidewater.operators.metrics import customer_metrics
 from tidewater.operators.quality import QualityGateError
-from tidewater.plans.tables import load
+from tidewater.plans.tables import load, load_stream
 from tidewater.schemas import BRONZE, ENVELOPE_OF_FILE, LANDING_FILE, SILVER
 from tidewater.session import work_folder
 from tidewater.sources import tables
@@ -17,13 +17,13 @@ from tidewater.streaming.sources import table_stream
 
 
 def change_log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The change log file of the folder read as a stream."""
-    return table_stream(spark, tables_dir, BRONZE, file_glob="change_log.parquet")
+    """The change log of the folder read as a stream."""
+    return load_stream(spark, tables_dir, "change_log", BRONZE)
 
 
 def landing_listing_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landing file listing of the folder read as a stream."""
-    return table_stream(spark, tables_dir, LANDING_FILE, file_glob="cdc_files.parquet")
+    return load_stream(spark, tables_dir, "cdc_files", LANDING_FILE)
 
 
 def _await(query) -> None:
@@ -131,6 +131,7 @@ def landing_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     silver and gold in one merge stream, starting from empty tables."""
     work = work_folder(spark, "flow")
     ingest = bronze.ListingIngest(f"{work}/bronze")
+    tables.create_table(spark, ingest.table_dir, BRONZE)
     _await(bronze.start_listing_ingest(landing_listing_stream(spark, tables_dir), ingest, f"{work}/bronze_checkpoint", available_now=True))
     job = silver.SilverMerge(silver_dir=f"{work}/silver", gold_dir=f"{work}/gold")
     job.prepare(spark, None)
