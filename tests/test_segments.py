@@ -13,6 +13,7 @@ from tidewater.schemas import BRONZE, SILVER
 from tidewater.sources import tables
 from tidewater.sources.segments import SegmentedTable
 from tidewater.streaming import silver
+from tidewater.streaming.cutoff import CutoffMerge
 
 T0 = datetime(2026, 3, 1)
 SALES = ["sale_id", "customer_id", "quantity", "price", "cdc_op"]
@@ -86,3 +87,17 @@ def test_replay_repairs_a_crash_between_silver_and_gold(spark, tmp_path, monkeyp
             job(changes(spark, 1, BATCHES[1]), 1)
     make_job(tmp_path)(changes(spark, 1, BATCHES[1]), 1)
     assert rows_of_spark(silver.read_gold(spark, job.gold_dir), GOLD) == rows_of_spark(mt.customer_metrics(silver.read_silver(spark, job.silver_dir)), GOLD)
+
+
+@pytest.mark.parametrize("kind", [silver.SilverMerge, CutoffMerge])
+def test_without_gold_a_batch_does_not_read_silver(spark, tmp_path, monkeypatch, kind):
+    job = kind(str(tmp_path / "silver"), traffic_dir=str(tmp_path / "traffic"))
+    job.prepare(spark)
+    job(changes(spark, 2, BATCHES[2]), 0)
+    with monkeypatch.context() as patched:
+        patched.setattr(SegmentedTable, "read", lambda *_, **__: pytest.fail("silver was read"))
+        job(changes(spark, 1, BATCHES[1]), 1)
+        job(changes(spark, 0, BATCHES[0]), 2)
+    # The batches came in reverse: the delete of b stays, and a keeps its update.
+    assert {r.sale_id: r.quantity for r in silver.read_silver(spark, job.silver_dir).collect()} == {"a": 3, "e": 1, "n": 5}
+    assert [r.batch for r in silver.read_traffic(spark, job.traffic_dir).orderBy("batch").collect()] == [1, 2, 3]

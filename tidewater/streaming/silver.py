@@ -2,10 +2,13 @@
 
 Silver and gold are tables of a base and appended segments. Every non-empty
 micro-batch of the change stream is evaluated once (persisted), optionally
-gated by the quality suite, and reduced to one change per key. The changes that
-win over silver's state are appended to it as segment `batch_id + 1`; what they
-add to and take from each customer's and each day's metrics is appended to gold
-under the same number. So a batch writes what it changed, not the tables.
+gated by the quality suite, and reduced to one change per key, which is appended
+to silver as segment `batch_id + 1`. Readers and folds take each sale's latest
+change in source order, so a batch needn't read silver. Only gold must know what
+a batch replaces: with it, the changes that win over silver's state are found
+first, and what they add to and take from each customer's and each day's metrics
+is appended to gold under the same number. So a batch writes what it changed,
+not the tables.
 
 A replayed batch finds its segments complete and skips them. A crash between
 the silver and the gold write is repaired by the replay, since all it writes is
@@ -22,7 +25,7 @@ from tidewater.functions import is_valid_change
 from tidewater.operators import merge as mg
 from tidewater.operators import metrics as mt
 from tidewater.operators.numbering import row_numbers
-from tidewater.operators.changes import first_per_op_changes, latest_per_key, source_order, valid_changes
+from tidewater.operators.changes import first_per_op_changes, latest_changes, latest_per_key, source_order, valid_changes
 from tidewater.operators.quality import QualityGateError, first_failing_group, gate_summary, quality_report
 from tidewater.schemas import BRONZE, GOLD_COLUMNS, SILVER_STORED
 from tidewater.sources import tables
@@ -56,10 +59,25 @@ def _components_schema(group: str, group_type: T.DataType) -> T.StructType:
     return T.StructType(fields + [T.StructField(c, kinds.get(c, T.LongType())) for c in mt.COMPONENTS])
 
 
-def silver_table(folder: str, **options) -> SegmentedTable:
-    """Silver in stored form. Segments hold the winning changes, tombstones
-    included."""
-    return SegmentedTable(folder, SILVER_STORED, replace_rows("sale_id"), **options)
+def latest_sales(base: DataFrame, segments: DataFrame) -> DataFrame:
+    """Per sale the latest change in source order, whichever batch brought it.
+    Rows without an order, as those of a snapshot, rank below every change."""
+    has_order = F.col("_seq_modified").isNotNull()
+    changed = base.filter(has_order).unionByName(segments.drop(SEGMENT))
+    latest = latest_per_key(changed, ["sale_id"], source_order("_seq_modified", "_seq_file"))
+    return base.filter(~has_order).join(latest.select("sale_id"), "sale_id", "left_anti").unionByName(latest)
+
+
+def silver_table(folder: str, first_per_op: bool = False, **options) -> SegmentedTable:
+    """Silver in stored form. Segments hold changes, tombstones included. Under
+    the first-per-op rule a newer segment's row always replaces older ones, since
+    an earlier change that comes later takes the place of a kept one."""
+    return SegmentedTable(folder, SILVER_STORED, replace_rows("sale_id") if first_per_op else latest_sales, **options)
+
+
+def kept_changes_folder(silver_dir: str) -> str:
+    """Where a first-per-op merge stores the changes that it keeps."""
+    return silver_dir.rstrip("/") + "_kept_changes"
 
 
 def metrics_table(folder: str, group: str, group_type: T.DataType, **options) -> SegmentedTable:
@@ -84,7 +102,8 @@ def daily_table(folder: str, **options) -> SegmentedTable:
 
 def read_silver(spark: SparkSession, silver_dir: str) -> DataFrame:
     """Silver rows after the last complete batch."""
-    return mg.visible(silver_table(silver_dir).read(spark))
+    first_per_op = tables.has_table(spark, kept_changes_folder(silver_dir))
+    return mg.visible(silver_table(silver_dir, first_per_op).read(spark))
 
 
 def read_gold(spark: SparkSession, gold_dir: str) -> DataFrame:
@@ -133,12 +152,11 @@ class SilverMerge:
 
     @cached_property
     def silver(self) -> SegmentedTable:
-        return silver_table(self.silver_dir, **self._options)
+        return silver_table(self.silver_dir, self.dedup == "first_per_op", **self._options)
 
     @cached_property
     def kept(self) -> SegmentedTable:
-        folder = self.silver_dir.rstrip("/") + "_kept_changes"
-        return SegmentedTable(folder, BRONZE, replace_rows("sale_id", "cdc_op"), **self._options)
+        return SegmentedTable(kept_changes_folder(self.silver_dir), BRONZE, replace_rows("sale_id", "cdc_op"), **self._options)
 
     @cached_property
     def gold(self) -> SegmentedTable | None:
@@ -202,6 +220,16 @@ class SilverMerge:
             cached.unpersist()
 
     def _merge(self, spark: SparkSession, batch: DataFrame, version: int) -> None:
+        if self.dedup == "first_per_op" or self.gold or self.daily:
+            self._merge_winners(spark, batch, version)
+        else:
+            self.silver.append(mg.changes_to_stored(latest_changes(batch)), version)
+        if self.log_dir:
+            self._log(spark, batch, version)
+        if self.traffic_dir:
+            self._note_traffic(spark, batch, version)
+
+    def _merge_winners(self, spark: SparkSession, batch: DataFrame, version: int) -> None:
         # Silver is scanned once, for the rows of the batch's keys.
         keys = valid_changes(batch).select("sale_id").distinct()
         before = self.silver.read(spark, below=version).join(keys, "sale_id", "left_semi").persist()
@@ -214,10 +242,6 @@ class SilverMerge:
             for table, deltas, group in self._metrics(mg.merge_deltas_from_winners(before, winners)):
                 changed = mt.metric_components(deltas, [group], sign="sign")
                 table.append(changed.withColumn("_aggregated_at", F.current_timestamp()), version)
-            if self.log_dir:
-                self._log(spark, batch, version)
-            if self.traffic_dir:
-                self._note_traffic(spark, batch, version)
         finally:
             winners.unpersist()
             before.unpersist()
