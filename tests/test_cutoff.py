@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from frames import assert_same_rows, duck, rows_of_spark
+from tidewater.operators.lateness import REACH, ingest_reach, mark_late
 from tidewater.operators.merge import cdc_merge
 from tidewater.plans import batch_sql
 from tidewater.schemas import BRONZE, SILVER_STORED
@@ -76,6 +77,22 @@ def test_old_deletes_are_forgotten_and_stay_deleted(spark, tmp_path):
     assert "same" in seen and "next" not in seen
 
 
+def test_changes_on_time_are_not_shuffled(spark):
+    # Made up: an ingest batch every minute; the change of every 500th is two days old.
+    ingested = F.lit(START) + F.make_dt_interval(mins=F.col("id").cast("int"))
+    age = F.make_dt_interval(hours=F.when(F.col("id") % 500 == 499, 48).otherwise(0))
+    changes = spark.range(0, 4000, 1, 4).select(
+        ingested.alias("_ingested_at"), (ingested - age).alias("_source_modified"), F.spark_partition_id().alias("came_in"), "id")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more ingest batches than can be broadcast
+    try:
+        reach = ingest_reach(changes, spark.createDataFrame([], REACH), F.lit(None).cast("timestamp"))
+        rows = mark_late(changes, reach, timedelta(days=1)).withColumn("lies_in", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted(r.id for r in rows if r._late) == list(range(499, 4000, 500))
+    assert len(rows) == 4000 and len({(r.came_in, r.lies_in) for r in rows if not r._late}) == 4
+
+
 def test_first_per_op_takes_no_limit(tmp_path):
     with pytest.raises(ValueError):
         CutoffMerge(str(tmp_path / "silver"), dedup="first_per_op")

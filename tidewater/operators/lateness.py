@@ -32,6 +32,15 @@ def ingest_reach(changes: DataFrame, reached: DataFrame, floor: Column) -> DataF
 def mark_late(changes: DataFrame, reach: DataFrame, limit: timedelta) -> DataFrame:
     """The changes with `_late`: whether the source time is more than ``limit``
     before the newest one of all earlier ingest batches. Rows without a source
-    or ingest time are not late."""
-    late = F.col("_source_modified") < F.col("newest_before") - F.lit(limit)
-    return changes.join(reach.drop("newest"), "_ingested_at", "left").select(*changes.columns, F.coalesce(late, F.lit(False)).alias("_late"))
+    or ingest time are not late.
+
+    The newest time before any batch of an hour bounds that of all its batches.
+    The few changes that are late by this bound are looked up by their batch; the
+    others are on time and aren't shuffled."""
+    late_after = lambda newest: F.coalesce(F.col("_source_modified") < F.col(newest) - F.lit(limit), F.lit(False))
+    hour = F.date_trunc("hour", "_ingested_at").alias("_hour")
+    hours = reach.groupBy(hour).agg(F.max("newest_before").alias("_bound"))
+    bounded = changes.select("*", hour).join(F.broadcast(hours), "_hour", "left").withColumn("_maybe", late_after("_bound"))
+    on_time = bounded.filter("NOT _maybe").select(*changes.columns, F.lit(False).alias("_late"))
+    looked_up = bounded.filter("_maybe").join(reach.drop("newest"), "_ingested_at", "left")
+    return on_time.unionByName(looked_up.select(*changes.columns, late_after("newest_before").alias("_late")))
