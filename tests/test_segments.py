@@ -101,3 +101,12 @@ def test_without_gold_a_batch_does_not_read_silver(spark, tmp_path, monkeypatch,
     # The batches came in reverse: the delete of b stays, and a keeps its update.
     assert {r.sale_id: r.quantity for r in silver.read_silver(spark, job.silver_dir).collect()} == {"a": 3, "e": 1, "n": 5}
     assert [r.batch for r in silver.read_traffic(spark, job.traffic_dir).orderBy("batch").collect()] == [1, 2, 3]
+
+
+def test_a_fold_takes_the_keys_of_new_changes_only(spark, tmp_path):
+    stored = mg.changes_to_stored(changes(spark, 0, BATCHES[0]))
+    stored.write.parquet(str(tmp_path / "base"))
+    base = spark.read.parquet(str(tmp_path / "base"))
+    segments = mg.changes_to_stored(changes(spark, 2, BATCHES[2])).withColumn("_segment", F.lit(3))
+    plan = silver.latest_sales(base, segments)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 2  # sales with an order and sales without one

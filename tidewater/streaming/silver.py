@@ -61,11 +61,12 @@ def _components_schema(group: str, group_type: T.DataType) -> T.StructType:
 
 def latest_sales(base: DataFrame, segments: DataFrame) -> DataFrame:
     """Per sale the latest change in source order, whichever batch brought it.
-    Rows without an order, as those of a snapshot, rank below every change."""
+    Rows without an order, as those of a snapshot, rank below every change. Only
+    segments can replace them: a base never holds a sale both with and without one."""
     has_order = F.col("_seq_modified").isNotNull()
     changed = base.filter(has_order).unionByName(segments.drop(SEGMENT))
     latest = latest_per_key(changed, ["sale_id"], source_order("_seq_modified", "_seq_file"))
-    return base.filter(~has_order).join(latest.select("sale_id"), "sale_id", "left_anti").unionByName(latest)
+    return base.filter(~has_order).join(segments.select("sale_id"), "sale_id", "left_anti").unionByName(latest)
 
 
 def silver_table(folder: str, first_per_op: bool = False, **options) -> SegmentedTable:
